@@ -24,6 +24,10 @@ TOP_VALUES = 5
 
 def column_stats(inbox: Inbox) -> DataFrame:
     """Per user file with records and header column: counts, inferred type, lengths and bounds."""
+    return inbox.shared("column_stats", lambda: _column_stats(inbox))
+
+
+def _column_stats(inbox: Inbox) -> DataFrame:
     cells = inbox.user_cells
     v = F.col("value")
     t = strip_ws(v)

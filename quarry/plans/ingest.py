@@ -143,3 +143,37 @@ def basic_file_load(spark: SparkSession, base: str, load_time=DEFAULT_LOAD_TIME,
                    stages[-1][2], [])
     schema = "stage string, rows_in bigint, rows_out bigint, rows_rejected bigint, status string"
     return spark.createDataFrame(stages, schema)
+
+
+def assessed_file_load(spark: SparkSession, base: str, load_time=DEFAULT_LOAD_TIME,
+                       store_root: str | None = None) -> DataFrame:
+    """Score and drift-check the raw rows of each user file, then load them all.
+
+    Scores and drift never block the load; the per-file quality report is stored
+    next to the new account snapshot, and a new contract version is registered
+    when the files add columns.
+    """
+    from quarry.operators.rules import FileRules, quality_scores
+    from quarry.operators.schema import current_contract, drift_findings, file_columns, registry, schema_versions
+    from quarry.sources.store import AppendTable
+
+    root = store_root or new_run_root(spark, "assessed-load")
+    inbox = Inbox.load(spark, base)
+    scores = quality_scores(FileRules(spark, base, inbox=inbox).assess())
+    AppendTable(spark, root, "quality_reports", ["file_id"]).append(scores)
+    _, contract = current_contract(registry(spark, base))
+    drift = drift_findings(file_columns(spark, base, inbox), contract).groupBy("file_id").agg(
+        F.count_if(F.col("severity").isin("high", "medium")).alias("drift_issues"),
+        F.count_if(F.col("kind").isin("column_added", "column_removed")).alias("drift_changes"),
+    )
+    res = load_user_files(spark, base, load_time=load_time, store_root=root, inbox=inbox)
+    loaded = res.checked.groupBy("file_id").agg(F.count_if("accepted").alias("rows_loaded"))
+    schema_versions(spark, base, store_root=root)
+    out = inbox.user_files.select("file_id").join(scores, "file_id", "left").join(drift, "file_id", "left").join(
+        loaded, "file_id", "left")
+    return out.select(
+        "file_id", "quality_score",
+        F.coalesce(F.col("drift_issues"), F.lit(0)).cast("long").alias("drift_issues"),
+        F.coalesce(F.col("drift_changes"), F.lit(0)).cast("long").alias("drift_changes"),
+        F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded"),
+    )

@@ -69,10 +69,27 @@ class Inbox:
     plans them from the same scans.
     """
 
-    def __init__(self, spark: SparkSession, files: DataFrame, lines: DataFrame):
+    def __init__(self, spark: SparkSession, files: DataFrame, lines: DataFrame, materialize: bool = True):
         self.spark = spark
         self.files = files
         self.raw_lines = lines
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Cut the lineage of a frame that several plans reuse.
+
+        The frame is written once to the session's checkpoint directory (shared
+        storage on a cluster), so later plans read it back instead of parsing
+        the lines again, and a lost executor does not force a re-parse.
+        """
+        return df.checkpoint(eager=True) if self.materialize else df
+
+    def shared(self, key: str, build) -> DataFrame:
+        """A derived frame built once per inbox and kept for reuse (see ``_keep``)."""
+        cache = self.__dict__.setdefault("_shared", {})
+        if key not in cache:
+            cache[key] = self._keep(build())
+        return cache[key]
 
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "Inbox":
@@ -197,12 +214,12 @@ class Inbox:
             .otherwise("ok")
         )
         n_records = F.when(verdict == "ok", F.when(fmt == "csv", F.col("csv_records")).otherwise(json_n)).cast("long")
-        return inv.select(
+        return self._keep(inv.select(
             "file_id", "path", "size_bytes", "landed_at", "suffix", "format",
             verdict.alias("verdict"), n_records.alias("n_records"),
             F.col("header_line"),
             F.when(fmt == "json", json_layout).alias("json_layout"),
-        )
+        ))
 
     def file_inventory(self) -> DataFrame:
         return self.inventory.select("file_id", "suffix", "format", "verdict", "n_records")
@@ -254,7 +271,7 @@ class Inbox:
         rec = join_small(self.csv_records, self.user_files.select("file_id"), "file_id", "left_semi",
                          rows_bound=self.file_count)
         cols = [field_at(F.col("fields"), F.col("header"), c).alias(c) for c in USER_COLUMNS]
-        return rec.select("file_id", "line_no", *cols, "header", "landed_at", "raw_line")
+        return self._keep(rec.select("file_id", "line_no", *cols, "header", "landed_at", "raw_line"))
 
     def multi_file_ingest(self) -> DataFrame:
         return self.user_records.select("file_id", "line_no", *USER_COLUMNS)
@@ -276,9 +293,9 @@ class Inbox:
     def user_file_sizes(self) -> DataFrame:
         """Per user file with records: row count, header and column count."""
         counts = self.user_records.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-        return counts.join(self.user_files.select("file_id", "header", "landed_at"), "file_id").select(
+        return self._keep(counts.join(self.user_files.select("file_id", "header", "landed_at"), "file_id").select(
             "file_id", "rows", "header", F.size("header").alias("n_columns"), "landed_at"
-        )
+        ))
 
     # ---------------------------------------------------------------- JSON
 
@@ -315,14 +332,14 @@ class Inbox:
             "file_id", F.col("inner_key").try_cast("long").alias("record_index"),
             F.lit(None).cast("int").alias("line_no"), "column_name", "value",
         )
-        return lined.unionByName(arr).unionByName(obj)
+        return self._keep(lined.unionByName(arr).unionByName(obj))
 
-    def json_scan(self) -> DataFrame:
-        """One row per JSON record and per key seen in its file, with type and text."""
+    @cached_property
+    def _json_scan(self) -> DataFrame:
         present = self.json_values
         records = present.select("file_id", "record_index", "line_no").distinct()
         keys = present.where(F.col("column_name").isNotNull()).select("file_id", "column_name").distinct()
-        grid = join_small(records, keys, "file_id")
+        grid = join_small(records, keys, "file_id", rows_bound=keys.count())
         vals = present.where(F.col("column_name").isNotNull()).select(
             "file_id", "record_index", "column_name",
             _json_type(F.schema_of_variant("value"), F.expr("variant_get(value, '$', 'string')")).alias("json_type"),
@@ -334,6 +351,10 @@ class Inbox:
             F.coalesce(F.col("json_type"), F.lit("absent")).alias("json_type"), "value", "line_no",
         )
 
+    def json_scan(self) -> DataFrame:
+        """One row per JSON record and per key seen in its file, with type and text."""
+        return self._json_scan
+
     @cached_property
     def json_user_records(self) -> DataFrame:
         """JSON records pivoted to the wide user columns, with their file's key set."""
@@ -343,4 +364,4 @@ class Inbox:
             F.max("line_no").alias("src_line"),
             *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in USER_COLUMNS],
         )
-        return wide.join(keyset, "file_id")
+        return self._keep(wide.join(keyset, "file_id"))

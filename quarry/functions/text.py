@@ -16,8 +16,10 @@ NULL_TOKENS = [
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-# A comma is a separator only when an even number of quotes follows it.
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV field and the separator after it. A field is either quoted (doubled
+# quotes inside) or runs to the next comma; possessive quantifiers keep the
+# match linear in the line length, so long lines cannot exhaust the stack.
+CSV_FIELD_RE = r'("(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?)(,|$)'
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
 DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -59,13 +61,29 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
+def _raw_fields(line: Column) -> Column:
+    """The fields of one CSV line as written (quotes kept).
+
+    Lines without quotes are split on commas directly. Otherwise the field
+    pattern is matched repeatedly; the scan ends with an empty match at the end
+    of the line, which is a real (empty) last field only when the line ends
+    with a separator.
+    """
+    fields = F.regexp_extract_all(line, F.lit(CSV_FIELD_RE), 1)
+    seps = F.regexp_extract_all(line, F.lit(CSV_FIELD_RE), 2)
+    n = F.size(fields)
+    ends_open = (n >= 2) & (F.element_at(seps, n - 1) == "")
+    tokenised = F.when(ends_open, F.slice(fields, 1, n - 1)).otherwise(fields)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(tokenised)
+
+
 def split_csv(line: Column) -> Column:
     """Split one CSV line into its unquoted fields (white space kept)."""
-    return F.transform(F.split(line, CSV_SEPARATOR, -1), unquote)
+    return F.transform(_raw_fields(line), unquote)
 
 
 def raw_field_count(line: Column) -> Column:
-    return F.size(F.split(line, CSV_SEPARATOR, -1))
+    return F.size(_raw_fields(line))
 
 
 def null_if_token(value: Column) -> Column:

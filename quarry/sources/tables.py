@@ -21,9 +21,24 @@ LANDING_TABLES = [
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Tables whose rows carry text that every job parses with regular expressions.
+PARSED_TABLES = {"inbox_lines", "stream_records", "query_log"}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One table of the landing zone, stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """One table of the landing zone, stored as ``<base>/<name>.parquet``.
+
+    A text table whose scan yields fewer splits than the cluster has cores (a
+    small table written as one row group) is spread round-robin over the cores,
+    so the parsing that follows runs in parallel. Large tables scan into many
+    splits already and are left alone, so no shuffle is added at scale.
+    """
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    if name in PARSED_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def register_tables(spark: SparkSession, base: str, names: list[str] | None = None) -> list[str]:

@@ -44,3 +44,11 @@ def test_cleaning_rules_and_idempotence(spark):
 def test_repair_boolean_is_case_sensitive(spark):
     df = spark.createDataFrame([("true",), ("TRUE",), ("0",), ("yes",)], ["v"])
     assert [r.b for r in df.select(repair_boolean(F.col("v")).alias("b")).collect()] == [True, None, False, None]
+
+
+def test_long_quoted_lines_split_without_blowing_the_stack(spark):
+    # A made-up line of 20,000 quoted fields, each holding a comma and a doubled quote.
+    line = ",".join(['"a,""b"""'] * 20_000)
+    df = spark.createDataFrame([(line,)], ["line"])
+    fields = df.select(split_csv(F.col("line")).alias("f")).first().f
+    assert len(fields) == 20_000 and set(fields) == {'a,"b"'}

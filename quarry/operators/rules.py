@@ -21,9 +21,9 @@ from quarry.functions.clean import parse_date
 from quarry.functions.text import DECIMAL_RE, strip_ws
 from quarry.operators.profile import column_stats
 from quarry.operators.ranking import first_k_values
-from quarry.operators.util import pct, side_by_side
+from quarry.operators.util import pct, round_half_up, side_by_side
 from quarry.sources.inbox import USER_COLUMNS, Inbox
-from quarry.sources.tables import join_small, read_table
+from quarry.sources.tables import join_small, literal_rows, read_table
 
 AS_OF = _dt.date(2024, 3, 31)
 SAMPLE_SIZE = 5
@@ -293,7 +293,7 @@ def quality_scores(results: DataFrame) -> DataFrame:
         F.count_if(~F.col("passed")).cast("int").alias("rules_failed"),
     )
     score = F.when(F.col("_w") > 0, F.greatest(F.lit(0.0), F.lit(100.0) - F.col("_s") / F.col("_w"))).otherwise(100.0)
-    return agg.select("file_id", F.round(score, 2).alias("quality_score"), "rules_run", "rules_failed")
+    return agg.select("file_id", round_half_up(score, 2).alias("quality_score"), "rules_run", "rules_failed")
 
 
 # ---------------------------------------------------------------- jobs
@@ -370,7 +370,7 @@ def rule_completeness(spark: SparkSession, base: str, rule_name: str = "name_com
 def rule_not_future(spark: SparkSession, base: str, as_of=AS_OF, severity: str = "warning") -> DataFrame:
     """Per user file: sign-up dates (either spelling of the column) later than ``as_of``."""
     fr = FileRules(spark, base, as_of)
-    rule = spark.createDataFrame(
+    rule = literal_rows(spark, 
         [(0, "users", "not_future", "sign_up_date", "not_future", severity)],
         "rule_id long, table_name string, rule_name string, column_name string, rule_type string, severity string",
     )

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.util import side_by_side
+from quarry.operators.util import round_half_up, side_by_side
 from quarry.sources.store import AppendTable, new_run_root
-from quarry.sources.tables import read_table
+from quarry.sources.tables import literal_rows, read_table
 
 WINDOW_END = _dt.datetime(2024, 4, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
@@ -77,7 +77,7 @@ def record_run(spark: SparkSession, root: str, pipeline: str, started, seconds:
         T.StructField("throughput", T.DoubleType()), T.StructField("data_quality_score", T.DoubleType()),
         T.StructField("error_count", T.IntegerType()), T.StructField("run_date", T.DateType()),
     ])
-    AppendTable(spark, root, "runs", ["run_id"], ["run_date"]).append(spark.createDataFrame(row, schema))
+    AppendTable(spark, root, "runs", ["run_id"], ["run_date"]).append(literal_rows(spark, row, schema))
 
 
 def _runs(spark: SparkSession, base: str) -> DataFrame:
@@ -99,7 +99,7 @@ def daily_run_summary(spark: SparkSession, base: str) -> DataFrame:
         (F.col("total_runs") - F.col("successful_runs")).alias("failed_runs"),
         (F.lit(100.0) * F.col("successful_runs") / F.col("total_runs")).alias("success_rate"),
         F.col("total_rows").cast("long"),
-        F.round(F.col("_dur") / F.col("total_runs"), 2).alias("avg_execution_seconds"),
+        round_half_up(F.col("_dur") / F.col("total_runs"), 2).alias("avg_execution_seconds"),
         "failed_run_ids",
     )
 

@@ -21,7 +21,7 @@ from quarry.operators.profile import detect_schema
 from quarry.operators.ranking import position_within
 from quarry.sources.inbox import Inbox
 from quarry.sources.store import AppendTable, SnapshotTable, new_run_root
-from quarry.sources.tables import LANDING_TABLES, join_small, read_table
+from quarry.sources.tables import LANDING_TABLES, join_small, literal_rows, read_table
 
 AS_OF = _dt.date(2024, 3, 31)
 
@@ -187,7 +187,7 @@ def migrate_table(spark: SparkSession, base: str, store_root: str | None = None)
     widened, adds = _migrate(spark, base, nxt, root)
     added = {a["column_name"] for a in adds}
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.name in added) for i, f in enumerate(widened.schema.fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string, added boolean")
+    return literal_rows(spark, rows, "position int, column_name string, data_type string, added boolean")
 
 
 def migration_log(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
@@ -428,4 +428,4 @@ def catalog_schema(spark: SparkSession, base: str, tables: list[str] | None = No
         T.StructField("position", T.IntegerType()), T.StructField("data_type", T.StringType()),
         T.StructField("row_count", T.LongType()),
     ])
-    return spark.createDataFrame(rows, schema)
+    return literal_rows(spark, rows, schema)

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.util import pct
+from quarry.operators.util import pct, round_half_up
 from quarry.sources.tables import read_table
 
 AS_OF = _dt.date(2024, 3, 31)
@@ -76,7 +76,7 @@ def age_distribution(spark: SparkSession, base: str, accounts: DataFrame | None
     everyone = Window.partitionBy()
     return bands.select(
         "age_group", "user_count",
-        F.round(pct(F.col("user_count"), F.sum("user_count").over(everyone)), 2).alias("percentage"),
+        round_half_up(pct(F.col("user_count"), F.sum("user_count").over(everyone)), 2).alias("percentage"),
         F.col("avg_age_in_group").cast("double"), "_low",
     ).orderBy("_low").drop("_low")
 
@@ -93,7 +93,7 @@ def activity_by_signup_period(spark: SparkSession, base: str, period: str = "mon
     )
     return g.select(
         "signup_period", "total_users", "active_users",
-        F.round(pct(F.col("active_users"), F.col("total_users")), 2).alias("activity_rate"),
+        round_half_up(pct(F.col("active_users"), F.col("total_users")), 2).alias("activity_rate"),
     ).orderBy(F.desc("signup_period")).limit(limit)
 
 
@@ -113,7 +113,7 @@ def data_quality_check(spark: SparkSession, base: str, accounts: DataFrame | Non
     ]
     rows = []
     for label, col in metrics:
-        share = F.format_string("%.2f%%", F.round(pct(F.col(col), F.col("total")), 2))
+        share = F.format_string("%.2f%%", round_half_up(pct(F.col(col), F.col("total")), 2))
         text = F.lit("") if col == "total" else F.coalesce(share, F.lit("0.00%"))
         rows.append(F.struct(F.lit(label).alias("metric"), F.col(col).cast("long").alias("value"), text.alias("percentage")))
     return one.select(F.inline(F.array(*rows)))

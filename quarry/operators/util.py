@@ -21,3 +21,12 @@ def side_by_side(*one_row: DataFrame) -> DataFrame:
 def pct(part, whole):
     """100 * part / whole as a double, null when whole is 0."""
     return F.try_divide(F.lit(100.0) * part, whole).cast("double")
+
+
+def round_half_up(c, digits: int = 2):
+    """Round half away from zero on the value's decimal digits (12.345 gives 12.35).
+
+    Rounding the binary double directly would turn 35.255 into 35.25; going
+    through a decimal first rounds the number as it is written.
+    """
+    return F.round(c.cast("decimal(38,12)"), digits).cast("double")

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.store import AppendTable, new_run_root
-from quarry.sources.tables import register_tables
+from quarry.sources.tables import literal_rows, register_tables
 
 MAX_ROWS = 10_000
 
@@ -87,7 +87,7 @@ def run_sql(spark: SparkSession, base: str, sql: str = DEFAULT_SQL, args: dict |
         rows, cols = result.count(), len(result.columns)
     except Exception as exc:
         error, rows, cols = f"{type(exc).__name__}: {exc}"[:1000], 0, 0
-    entry = spark.createDataFrame(
+    entry = literal_rows(spark, 
         [(query_id, sql, started, time.monotonic() - t0, rows, cols, False, error)],
         "query_id long, sql_query string, executed_at timestamp, execution_time_seconds double, "
         "row_count long, column_count int, cached boolean, error_message string",

@@ -30,6 +30,7 @@ from quarry.sources.inbox import USER_COLUMNS, Inbox
 from quarry.sources.jobs import preflight
 from quarry.sources.store import AppendTable, SnapshotTable, new_run_root
 from quarry.sources.tables import join_small, read_table
+from quarry.operators.util import round_half_up
 
 PIPELINE_VERSION = "2.0.0"
 PIPELINE_NAME = "guarded_file_ingest"
@@ -64,7 +65,8 @@ def _records(inbox: Inbox) -> DataFrame:
     js = inbox.json_user_records
     landed = inbox.dispatch.select("file_id", "landed_at")
     js = join_small(js, landed, "file_id", rows_bound=inbox.file_count)
-    line_text = inbox.lines.select("file_id", F.col("line_no").alias("src_line"), F.col("raw_line"))
+    line_text = inbox.lines.where(F.col("format") == "json").select(
+        "file_id", F.col("line_no").alias("src_line"), F.col("raw_line"))
     js = js.join(line_text, ["file_id", "src_line"], "left")
     js = js.select(
         "file_id", F.coalesce(F.col("src_line"), (F.col("record_index") + 1).cast("int")).alias("line_no"),
@@ -234,6 +236,6 @@ def batch_directory_summary(spark: SparkSession, base: str) -> DataFrame:
     )
     return a.select(
         "total_files", "successful_files", "failed_files",
-        F.when(F.col("total_files") > 0, F.round(F.lit(100.0) * F.col("successful_files") / F.col("total_files"), 2)).alias("success_rate"),
+        F.when(F.col("total_files") > 0, round_half_up(F.lit(100.0) * F.col("successful_files") / F.col("total_files"), 2)).alias("success_rate"),
         "total_rows_loaded", ((F.col("failed_files") == 0) & (F.col("total_files") > 0)).alias("success"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators.load import DEFAULT_LOAD_TIME, clean_users, table_contract, upsert_accounts, verify_load
 from quarry.sources.inbox import Inbox
 from quarry.sources.store import SnapshotTable, new_run_root
-from quarry.sources.tables import read_table
+from quarry.sources.tables import literal_rows, read_table
 
 AS_OF = _dt.date(2024, 3, 31)
 
@@ -142,7 +142,7 @@ def basic_file_load(spark: SparkSession, base: str, load_time=DEFAULT_LOAD_TIME,
         record_run(spark, root, "basic_file_load", started, time.monotonic() - t0, "success", "completed",
                    stages[-1][2], [])
     schema = "stage string, rows_in bigint, rows_out bigint, rows_rejected bigint, status string"
-    return spark.createDataFrame(stages, schema)
+    return literal_rows(spark, stages, schema)
 
 
 def assessed_file_load(spark: SparkSession, base: str, load_time=DEFAULT_LOAD_TIME,

@@ -25,13 +25,12 @@ from quarry.functions.text import (
     normalise_line,
     null_if_token,
     quote_count,
-    raw_field_count,
     split_csv,
     strip_ws,
     suffix_of,
 )
 from quarry.operators.ranking import position_within
-from quarry.sources.tables import join_small, read_table
+from quarry.sources.tables import join_small, literal_rows, read_table
 
 # Columns of the wide user-record table, in output order.
 USER_COLUMNS = [
@@ -112,69 +111,82 @@ class Inbox:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Lines with byte order mark and carriage return removed, tagged with the file's reader."""
-        fmt = self.dispatch.select("file_id", "format")
+        """Every line of a CSV (any case of the suffix) or JSON file, parsed once and kept.
+
+        Byte order mark and carriage return are removed; CSV lines carry their
+        unquoted fields and quote count, JSON lines their parsed value and their
+        role in the layout. This is the only pass over ``inbox_lines``: all
+        verdicts, scans and record frames read the kept result.
+        """
+        fmt = self.dispatch.select("file_id", "format", F.lower(F.col("suffix")).alias("lsuffix")).where(
+            (F.col("lsuffix") == "csv") | (F.col("format") == "json"))
         base = self.raw_lines.select(
             "file_id", "line_no", normalise_line(F.col("line"), F.col("line_no")).alias("line"),
             F.col("line").alias("raw_line"),
         )
-        return join_small(base, fmt, "file_id", "left", rows_bound=self.file_count).withColumn(
-            "blank", is_blank(F.col("line"))
-        )
-
-    @cached_property
-    def _json_lines(self) -> DataFrame:
-        """JSON lines with their parsed value and the layout role of each line."""
+        ln = join_small(base, fmt, "file_id", rows_bound=self.file_count).withColumn("blank", is_blank(F.col("line")))
+        csvish = F.col("lsuffix") == "csv"
+        is_json = (F.col("format") == "json") & ~F.col("blank")
         t = strip_ws(F.col("line"))
         # Exporters write bare NaN and Infinity, which strict JSON lacks; they are
         # carried as marked strings and reported as numbers.
         body = F.regexp_replace(F.regexp_replace(t, ",$", ""), NON_FINITE_RE, '$1"' + NON_FINITE_MARK + '$2"')
-        v = F.expr("try_parse_json(_body)")
-        df = self.lines.where((F.col("format") == "json") & ~F.col("blank")).select(
-            "file_id", "line_no", "line", t.alias("_t"), body.alias("_body"), t.endswith(",").alias("comma")
+        ln = ln.select(
+            "file_id", "line_no", "line", "raw_line", "format", "lsuffix", "blank",
+            F.when(csvish, split_csv(F.col("line"))).alias("fields"),
+            F.when(csvish, quote_count(F.col("line"))).alias("quotes"),
+            F.when(is_json, t).alias("_t"),
+            F.when(is_json, t.endswith(",")).alias("comma"),
+            F.when(is_json, body).alias("_body"),
         )
-        df = df.withColumn("v", v).withColumn("schema", F.schema_of_variant("v"))
+        ln = ln.withColumn("v", F.when(F.col("_body").isNotNull(), F.expr("try_parse_json(_body)")))
+        schema = F.schema_of_variant("v")
         kind = (
             F.when(F.col("_t") == "[", "open")
             .when(F.col("_t") == "]", "close")
-            .when(F.col("schema").startswith("OBJECT") & F.col("_t").startswith("{"), "object")
+            .when(schema.startswith("OBJECT") & F.col("_t").startswith("{"), "object")
             .otherwise("other")
         )
         rec_map = F.expr("try_variant_get(v, '$', 'map<string,variant>')")
         rec_arr = F.expr("try_variant_get(v, '$', 'array<variant>')")
-        doc_array = ~F.col("comma") & F.col("schema").startswith("ARRAY") & _objects_only(rec_arr)
-        doc_object = ~F.col("comma") & F.col("schema").startswith("OBJECT") & _objects_only(F.map_values(rec_map))
+        doc_array = ~F.col("comma") & schema.startswith("ARRAY") & _objects_only(rec_arr)
+        doc_object = ~F.col("comma") & schema.startswith("OBJECT") & _objects_only(F.map_values(rec_map))
         inner_keys = F.flatten(
             F.transform(F.map_values(rec_map), lambda x: F.map_keys(F.try_variant_get(x, "$", "map<string,variant>")))
         )
-        return df.select(
-            "file_id", "line_no", "line", "v", "comma", kind.alias("kind"),
+        out = ln.select(
+            "file_id", "line_no", "line", "raw_line", "format", "lsuffix", "blank", "fields", "quotes", "v", "comma",
+            F.when(F.col("_t").isNotNull(), kind).alias("kind"),
             F.when(doc_array, "array").when(doc_object, "object").alias("doc_layout"),
             F.when(doc_array, F.size(rec_arr)).when(doc_object, F.size(F.array_distinct(inner_keys))).alias("doc_records"),
         )
+        return self._keep(out)
 
     @cached_property
-    def inventory(self) -> DataFrame:
-        """One row per landed file: suffix, reader, verdict and record count.
+    def _json_lines(self) -> DataFrame:
+        """Non-blank JSON lines with their parsed value and the layout role of each line."""
+        return self.lines.where((F.col("format") == "json") & ~F.col("blank")).select(
+            "file_id", "line_no", "line", "v", "comma", "kind", "doc_layout", "doc_records"
+        )
 
-        Verdicts, first that applies: unsupported (no reader for the suffix),
-        empty (zero bytes, or a CSV file without a non-blank line), unparsable
-        (CSV: a data line with more fields than the header, or an odd number of
-        quotes so a quote is open at the end; JSON: not one array of objects or
-        one object of objects), else ok.
-        """
-        ln = self.lines
+    @cached_property
+    def _csv_stats(self) -> DataFrame:
+        """Per CSV file: non-blank lines, header, data records, widest data line and quote count."""
         data = (F.col("line_no") > 1) & ~F.col("blank")
-        csv_stats = ln.where(F.col("format") == "csv").groupBy("file_id").agg(
+        return self.lines.where(F.col("format") == "csv").groupBy("file_id").agg(
             F.count_if(~F.col("blank")).alias("nonblank"),
             F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
+            F.max(F.when(F.col("line_no") == 1, F.size("fields"))).alias("header_fields"),
             F.count_if(data).alias("csv_records"),
-            F.max(F.when(data, raw_field_count(F.col("line")))).alias("max_fields"),
-            F.sum(quote_count(F.col("line"))).alias("quotes"),
+            F.max(F.when(data, F.size("fields"))).alias("max_fields"),
+            F.sum("quotes").alias("quotes"),
         )
-        j = self._json_lines
+
+    @cached_property
+    def _json_stats(self) -> DataFrame:
+        """Per JSON file: the layout it is readable in (null when it is not) and its record count."""
         is_obj = F.col("kind") == "object"
-        json_stats = j.groupBy("file_id").agg(
+        stats = self._json_lines.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("j_nonblank"),
             F.min_by("kind", "line_no").alias("first_kind"),
             F.max_by("kind", "line_no").alias("last_kind"),
@@ -194,15 +206,30 @@ class Inbox:
             & ((F.col("n_obj") == 0) | ((F.col("n_obj_last") == 1) & (F.col("obj_last_line") == F.col("obj_max_line"))))
         )
         single = F.col("j_nonblank") == 1
-        json_layout = F.when(single & F.col("doc_layout").isNotNull(), F.col("doc_layout")).when(
-            ~single & lined_ok, "lines"
-        )
-        json_n = F.when(single, F.col("doc_records")).otherwise(F.col("n_obj"))
+        layout = F.when(single & F.col("doc_layout").isNotNull(), F.col("doc_layout")).when(~single & lined_ok, "lines")
+        n = F.when(single, F.col("doc_records")).otherwise(F.col("n_obj"))
+        return stats.select("file_id", layout.alias("json_layout"), n.alias("json_records"))
 
-        inv = self.dispatch.join(csv_stats, "file_id", "left").join(json_stats, "file_id", "left")
+    def _verdicts(self, formats: list[str | None]) -> DataFrame:
+        """Verdicts for the files of the given readers (None stands for no reader).
+
+        Verdicts, first that applies: unsupported (no reader for the suffix),
+        empty (zero bytes, or a CSV file without a non-blank line), unparsable
+        (CSV: a data line with more fields than the header, or an odd number of
+        quotes so a quote is open at the end; JSON: not one array of objects or
+        one object of objects), else ok. Only the readers asked for are planned,
+        so CSV jobs never parse JSON.
+        """
+        picked = F.col("format").isin([f for f in formats if f]) | (
+            F.col("format").isNull() if None in formats else F.lit(False))
+        inv = self.dispatch.where(picked)
+        empty_csv = literal_rows(self.spark, [], "file_id long, nonblank long, header_line string, "
+                                               "header_fields int, csv_records long, max_fields int, quotes long")
+        empty_json = literal_rows(self.spark, [], "file_id long, json_layout string, json_records long")
+        inv = inv.join(self._csv_stats if "csv" in formats else empty_csv, "file_id", "left")
+        inv = inv.join(self._json_stats if "json" in formats else empty_json, "file_id", "left")
         fmt = F.col("format")
-        header_fields = raw_field_count(F.col("header_line"))
-        csv_bad = (F.col("max_fields") > header_fields) | (F.col("quotes") % 2 == 1)
+        csv_bad = (F.col("max_fields") > F.col("header_fields")) | (F.col("quotes") % 2 == 1)
         verdict = (
             F.when(fmt.isNull(), "unsupported")
             .when(
@@ -210,17 +237,30 @@ class Inbox:
                 "empty",
             )
             .when((fmt == "csv") & F.coalesce(csv_bad, F.lit(False)), "unparsable")
-            .when((fmt == "json") & json_layout.isNull(), "unparsable")
+            .when((fmt == "json") & F.col("json_layout").isNull(), "unparsable")
             .otherwise("ok")
         )
-        n_records = F.when(verdict == "ok", F.when(fmt == "csv", F.col("csv_records")).otherwise(json_n)).cast("long")
+        n_records = F.when(verdict == "ok", F.when(fmt == "csv", F.col("csv_records")).otherwise(F.col("json_records")))
         return self._keep(inv.select(
             "file_id", "path", "size_bytes", "landed_at", "suffix", "format",
-            verdict.alias("verdict"), n_records.alias("n_records"),
+            verdict.alias("verdict"), n_records.cast("long").alias("n_records"),
             F.col("header_line"),
-            F.when(fmt == "json", json_layout).alias("json_layout"),
+            F.when(fmt == "json", F.col("json_layout")).alias("json_layout"),
         ))
 
+    @cached_property
+    def inventory(self) -> DataFrame:
+        """One row per landed file: suffix, reader, verdict and record count."""
+        return self._verdicts(["csv", "json", None])
+
+    @cached_property
+    def csv_inventory(self) -> DataFrame:
+        return self._verdicts(["csv"])
+
+    @cached_property
+    def json_inventory(self) -> DataFrame:
+        return self._verdicts(["json"])
+
     def file_inventory(self) -> DataFrame:
         return self.inventory.select("file_id", "suffix", "format", "verdict", "n_records")
 
@@ -229,7 +269,7 @@ class Inbox:
     @cached_property
     def csv_files(self) -> DataFrame:
         """Readable CSV files with their parsed header (names as written)."""
-        return self.inventory.where((F.col("format") == "csv") & (F.col("verdict") == "ok")).select(
+        return self.csv_inventory.where(F.col("verdict") == "ok").select(
             "file_id", "path", "size_bytes", "landed_at", split_csv(F.col("header_line")).alias("header")
         )
 
@@ -237,7 +277,7 @@ class Inbox:
     def csv_records(self) -> DataFrame:
         """Data records of readable CSV files: the header and the record's fields."""
         rec = self.lines.where((F.col("format") == "csv") & (F.col("line_no") > 1) & ~F.col("blank")).select(
-            "file_id", "line_no", "raw_line", split_csv(F.col("line")).alias("fields")
+            "file_id", "line_no", "raw_line", "fields"
         )
         return join_small(rec, self.csv_files.select("file_id", "header", "landed_at"), "file_id",
                           rows_bound=self.file_count)
@@ -302,7 +342,7 @@ class Inbox:
     @cached_property
     def json_values(self) -> DataFrame:
         """Values present in readable JSON files: (file, record index, key, variant, line)."""
-        ok = self.inventory.where((F.col("format") == "json") & (F.col("verdict") == "ok")).select(
+        ok = self.json_inventory.where(F.col("verdict") == "ok").select(
             "file_id", "json_layout"
         )
         j = join_small(self._json_lines, ok, "file_id", rows_bound=self.file_count)

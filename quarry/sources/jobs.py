@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import quote_count, raw_field_count, split_csv
+from quarry.functions.text import split_csv
 from quarry.operators.ranking import first_k
 from quarry.sources.inbox import Inbox
 from quarry.sources.tables import join_small, read_table
@@ -44,21 +44,18 @@ def preflight(inbox: Inbox, max_mb: int = MAX_MB, max_rows: int = MAX_ROWS) -> D
     applies before the shuffle.
     """
     files = inbox.dispatch.select("file_id", "size_bytes", F.lower("suffix").alias("lsuffix"))
-    csv_ids = files.where(F.col("lsuffix") == "csv").select("file_id")
-    ln = join_small(inbox.lines, csv_ids, "file_id", "left_semi", rows_bound=inbox.file_count)
+    ln = inbox.lines.where(F.col("lsuffix") == "csv")
     stats = ln.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("blank")).alias("nonblank"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
+        F.max(F.when(F.col("line_no") == 1, F.size("fields"))).alias("header_fields"),
     )
-    first = first_k(ln.where((F.col("line_no") > 1) & ~F.col("blank")).select("file_id", "line_no", "line"),
+    first = first_k(ln.where((F.col("line_no") > 1) & ~F.col("blank")).select("file_id", "line_no", "fields", "quotes"),
                     ["file_id"], [F.col("line_no")], PREFLIGHT_LINES)
-    first = join_small(first, stats.select("file_id", "header_line"), "file_id", rows_bound=inbox.file_count)
+    first = join_small(first, stats.select("file_id", "header_fields"), "file_id", rows_bound=inbox.file_count)
     bad = first.groupBy("file_id").agg(
-        F.max(
-            (raw_field_count(F.col("line")) > raw_field_count(F.col("header_line")))
-            | (quote_count(F.col("line")) % 2 == 1)
-        ).alias("malformed")
+        F.max((F.size("fields") > F.col("header_fields")) | (F.col("quotes") % 2 == 1)).alias("malformed")
     )
     df = files.join(stats, "file_id", "left").join(bad, "file_id", "left")
     is_csv = F.col("lsuffix") == "csv"

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.tables import literal_rows
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint directory."""
@@ -94,7 +96,8 @@ class SnapshotTable:
         version = 1 if head is None else int(head["version"]) + 1
         snap = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(snap)
-        commit = self.spark.createDataFrame(
+        commit = literal_rows(
+            self.spark,
             [(version, snap, batch_id, _dt.datetime.now(_dt.timezone.utc))], _COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.log_path)

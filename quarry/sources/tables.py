@@ -68,3 +68,30 @@ def join_small(
     if bound <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small DataFrame of driver-side values, built from literals inside the JVM.
+
+    Used for a handful of metadata rows (commit records, log entries, report
+    rows); unlike ``createDataFrame`` on Python objects it needs no Python
+    worker when the plan runs.
+    """
+    from pyspark.sql.types import ArrayType, StructType, _parse_datatype_string
+
+    st = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
+    fields = st.fields
+
+    def lit(value, field):
+        if isinstance(field.dataType, ArrayType):
+            if value is None:
+                return F.lit(None).cast(field.dataType)
+            return F.array(*[F.lit(v) for v in value]).cast(field.dataType)
+        return F.lit(value).cast(field.dataType)
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[lit(v, f).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name).cast(f.dataType) for f in fields]
+    )

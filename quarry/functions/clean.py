@@ -98,6 +98,6 @@ def parses_as(t: Column, logical_type: Column) -> Column:
         .when(logical_type == "float", tests["float"])
         .when(logical_type == "boolean", tests["boolean"])
         .when(logical_type == "date", tests["date"])
-        .when(logical_type == "datetime", tests["datetime"] | tests["date"])
+        .when(logical_type == "datetime", tests["datetime"])
         .otherwise(F.lit(True))
     )

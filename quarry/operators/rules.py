@@ -61,21 +61,30 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "quality_rules")
 
 
-def _failing(rule_type, value, as_of) -> F.Column:
-    """Whether a cell fails its rule; nulls pass every rule but completeness and null checks."""
+RULE_PARAMETERS = ["min_value", "max_value", "min_inclusive", "max_percentage", "pattern", "allowed_values"]
+
+
+def _failing(rule_type, value, as_of, params: dict | None = None) -> F.Column:
+    """Whether a cell fails its rule; nulls pass every rule but completeness and null checks.
+
+    Rule parameters come from the rule table's columns, or from ``params``
+    (name to ``Column``) when a rule is bound as literals.
+    """
+    p = {k: F.col(k) for k in RULE_PARAMETERS}
+    p.update(params or {})
     v = F.col(value)
     t = strip_ws(v)
     num = F.when(t.rlike(DECIMAL_RE), t.try_cast("double"))
-    below = F.when(F.coalesce(F.col("min_inclusive"), F.lit(True)), num < F.col("min_value")).otherwise(
-        num <= F.col("min_value")
+    below = F.when(F.coalesce(p["min_inclusive"], F.lit(True)), num < p["min_value"]).otherwise(
+        num <= p["min_value"]
     )
-    out_of_range = num.isNull() | F.coalesce(below, F.lit(False)) | F.coalesce(num > F.col("max_value"), F.lit(False))
-    anchored = F.concat(F.lit("^(?:"), F.col("pattern"), F.lit(")$"))
+    out_of_range = num.isNull() | F.coalesce(below, F.lit(False)) | F.coalesce(num > p["max_value"], F.lit(False))
+    anchored = F.concat(F.lit("^(?:"), p["pattern"], F.lit(")$"))
     incomplete = v.isNull() | (t == "") | F.upper(t).isin(PLACEHOLDERS)
     return (
         F.when(rule_type == "regex", v.isNotNull() & ~F.regexp_like(v, anchored))
         .when(rule_type == "value_range", v.isNotNull() & out_of_range)
-        .when(rule_type == "accepted_values", v.isNotNull() & ~F.array_contains(F.col("allowed_values"), v))
+        .when(rule_type == "accepted_values", v.isNotNull() & ~F.array_contains(p["allowed_values"], v))
         .when(rule_type == "not_future", F.coalesce(parse_date(v) > F.lit(as_of).cast("date"), F.lit(False)))
         .when(rule_type == "completeness", incomplete)
         .when(rule_type == "null_percentage", v.isNull())
@@ -332,7 +341,7 @@ def rule_duplicate_rows(spark: SparkSession, base: str, max_percentage: float =
 
 def rule_column_types(spark: SparkSession, base: str) -> DataFrame:
     c = column_types(FileRules(spark, base).stats())
-    return c.select("file_id", "failed_columns", "failed_count", "total_count", "failed_percentage", "passed", "severity")
+    return c.select("file_id", "passed", "severity", "failed_count", "total_count", "failed_percentage", "failed_columns")
 
 
 def _row_rule(fr: FileRules, rules: DataFrame, cells: DataFrame) -> DataFrame:
@@ -524,3 +533,65 @@ def issue_summary(spark: SparkSession, base: str) -> DataFrame:
         F.col("files_failed").cast("long"), F.col("total_rows").cast("long"),
         pct(F.col("failed_count"), F.col("total_rows")).alias("percentage"), "samples", advice.alias("advice"),
     )
+
+
+VALUE_RULE_TYPES = ["regex", "value_range", "not_future", "accepted_values"]
+BANDS = [("green", 0.9), ("yellow", 0.7)]
+
+
+def _band(score) -> F.Column:
+    return F.when(score >= BANDS[0][1], BANDS[0][0]).when(score >= BANDS[1][1], BANDS[1][0]).when(
+        score.isNotNull(), "red")
+
+
+def quality_dimensions(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Per user file and column, and per file: completeness, uniqueness, validity, consistency, band.
+
+    Validity tests each value against every enabled value rule on its column in
+    one expression per column (rules are a handful of metadata rows);
+    consistency tests it against the type the latest users contract gives the
+    column. Both are one pass over the cells.
+    """
+    from quarry.functions.clean import parses_as
+    from quarry.operators.schema import current_contract, registry
+
+    fr = FileRules(spark, base, as_of)
+    rules = fr.user_rules().where(F.col("rule_type").isin(VALUE_RULE_TYPES)).collect()
+    _, contract = current_contract(registry(spark, base))
+    types = {c["column_name"]: c["logical_type"] for c in contract}
+    cells = fr.user_cells()
+    fails = F.lit(False)
+    for r in rules:
+        params = {
+            "min_value": F.lit(r["min_value"]).cast("double"), "max_value": F.lit(r["max_value"]).cast("double"),
+            "min_inclusive": F.lit(r["min_inclusive"]).cast("boolean"), "pattern": F.lit(r["pattern"]).cast("string"),
+            "max_percentage": F.lit(r["max_percentage"]).cast("double"),
+            "allowed_values": F.array(*[F.lit(x) for x in (r["allowed_values"] or [])]).cast("array<string>"),
+        }
+        cond = _failing(F.lit(r["rule_type"]), "value", as_of, params)
+        fails = fails | ((F.col("match_name") == r["column_name"]) & F.coalesce(cond, F.lit(False)))
+    type_of = F.element_at(F.create_map(*[x for k, v in types.items() for x in (F.lit(k), F.lit(v))]), F.col("match_name"))
+    t = strip_ws(F.col("value"))
+    consistent = F.when(type_of.isNull(), F.lit(True)).otherwise(parses_as(t, type_of))
+    present = F.col("value").isNotNull()
+    per_col = cells.groupBy("file_id", "column_name").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(present).alias("_nn"),
+        F.count_distinct("value").alias("_distinct"),
+        F.count_if(present & ~fails).alias("_valid"),
+        F.count_if(present & consistent).alias("_consistent"),
+    )
+
+    def div(a: str, b: str) -> F.Column:
+        return F.try_divide(F.col(a).cast("double"), F.col(b))
+
+    fields = per_col.select(
+        "file_id", "column_name", div("_nn", "_rows").alias("completeness"), div("_distinct", "_nn").alias("uniqueness"),
+        div("_valid", "_nn").alias("validity"), div("_consistent", "_nn").alias("consistency"),
+    )
+    dims = ["completeness", "uniqueness", "validity", "consistency"]
+    per_file = fields.groupBy("file_id").agg(*[F.avg(d).alias(d) for d in dims]).select(
+        "file_id", F.lit(None).cast("string").alias("column_name"), *dims)
+    both = fields.unionByName(per_file)
+    present_dims = F.array_compact(F.array(*[F.col(d) for d in dims]))
+    mean = F.try_divide(F.aggregate(present_dims, F.lit(0.0), lambda acc, x: acc + x), F.size(present_dims))
+    return both.select("file_id", "column_name", *dims, _band(mean).alias("band"))

@@ -170,13 +170,15 @@ def schema_versions(spark: SparkSession, base: str, store_root: str | None = Non
 
 def _migrate(spark: SparkSession, base: str, contract: DataFrame, root: str) -> tuple[DataFrame, list[dict]]:
     """Widen the account table with the contract's columns it lacks; commit it as a snapshot."""
-    target = read_table(spark, base, "user_accounts")
+    accounts = SnapshotTable(spark, root, "user_accounts")
+    target = accounts.read(read_table(spark, base, "user_accounts"))
     have = set(target.columns)
     adds = [r.asDict() for r in contract.orderBy("position").collect() if r.column_name not in have]
     widened = target.select(
         "*", *[F.lit(None).cast(STORAGE_TYPES.get(a["logical_type"], "string")).alias(a["column_name"]) for a in adds]
     )
-    SnapshotTable(spark, root, "user_accounts").commit(widened)
+    if adds:
+        accounts.commit(widened)
     return widened, adds
 
 

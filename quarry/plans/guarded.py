@@ -184,6 +184,11 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
     new_runs = run_table.append(runs)
     alert_table = AppendTable(spark, root, "alerts", ["run_id", "alert_type"])
     new_alerts = alert_table.append(alerts_for(new_runs))
+    # Files that add columns to the users contract register the next version
+    # (after the account table is widened and committed).
+    from quarry.operators.schema import schema_versions
+
+    schema_versions(spark, base, store_root=root)
     return GuardedRun(files, new_dead, new_manifest, table, new_runs, new_alerts, root)
 
 

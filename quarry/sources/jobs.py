@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import split_csv
 from quarry.operators.ranking import first_k
 from quarry.sources.inbox import Inbox
+from quarry.sources.store import AppendTable, new_run_root
 from quarry.sources.tables import join_small, read_table
 
 MAX_MB = 100
@@ -31,9 +32,35 @@ def json_scan(spark: SparkSession, base: str) -> DataFrame:
     return Inbox.load(spark, base).json_scan().drop("line_no")
 
 
-def multi_file_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """All user CSV files as one wide text table, columns matched by header name."""
-    return Inbox.load(spark, base).multi_file_ingest()
+def ingest_outcomes(inbox: Inbox) -> DataFrame:
+    """One outcome per CSV file that looks like a user export: ok when it was read, failed otherwise.
+
+    A file is a candidate when its suffix is csv and its first line names both
+    user_id and age; candidates that fail the inventory are failed, the rest ok.
+    """
+    first = inbox.lines.where((F.col("format") == "csv") & (F.col("line_no") == 1)).select(
+        "file_id", F.col("fields").alias("names"))
+    cand = first.where(F.array_contains("names", "user_id") & F.array_contains("names", "age")).select("file_id")
+    inv = inbox.csv_inventory.select("file_id", "verdict")
+    return cand.join(inv, "file_id").select(
+        "file_id", F.when(F.col("verdict") == "ok", "ok").otherwise("failed").alias("outcome"),
+        F.when(F.col("verdict") != "ok", F.col("verdict")).alias("reason"),
+    )
+
+
+def multi_file_ingest(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """All user CSV files as one wide text table, columns matched by header name.
+
+    Each candidate file succeeds or fails on its own; the outcomes are appended
+    to the ``ingest_outcomes`` table, and a folder with no user file at all is
+    an error.
+    """
+    inbox = Inbox.load(spark, base)
+    outcomes = AppendTable(spark, store_root or new_run_root(spark, "multi-ingest"), "ingest_outcomes", ["file_id"])
+    stored = outcomes.append(ingest_outcomes(inbox))
+    if stored.where(F.col("outcome") == "ok").limit(1).count() == 0:
+        raise FileNotFoundError(f"no readable user CSV file under {base}")
+    return inbox.multi_file_ingest()
 
 
 def preflight(inbox: Inbox, max_mb: int = MAX_MB, max_rows: int = MAX_ROWS) -> DataFrame:

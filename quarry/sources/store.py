@@ -129,7 +129,13 @@ class AppendTable:
         stored rows and the write see the same data.
         """
         existing = self.read(df.schema)
-        fresh = df if existing is None else df.join(existing.select(*self.key), self.key, "left_anti")
+        if existing is None:
+            fresh = df
+        else:
+            # Keys compare null-safely, so an entry keyed by (file, no line) is found again.
+            stored = existing.select(*[F.col(k).alias(f"_k_{k}") for k in self.key])
+            cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in self.key]
+            fresh = df.join(stored, cond, "left_anti")
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
         fresh.write.mode("errorifexists").parquet(staged)
         fresh = self.spark.read.schema(df.schema).parquet(staged)

@@ -46,10 +46,12 @@ def normalise_line(line: Column, line_no: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
+    """Whether a line holds only white space."""
     return c.rlike(BLANK_RE)
 
 
 def quote_count(c: Column) -> Column:
+    """Number of double-quote characters in a text."""
     return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
 
 
@@ -83,6 +85,7 @@ def split_csv(line: Column) -> Column:
 
 
 def raw_field_count(line: Column) -> Column:
+    """Number of CSV fields in a line."""
     return F.size(_raw_fields(line))
 
 

@@ -67,6 +67,7 @@ def detect_schema(spark: SparkSession, base: str, inbox: Inbox | None = None) ->
 
 
 def profile_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Per user file and column: inferred type, null and distinct counts and shares."""
     s = column_stats(Inbox.load(spark, base))
     return s.select(
         "file_id", "column_name", "data_type", "null_count",
@@ -123,6 +124,7 @@ def profile_numeric(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_strings(spark: SparkSession, base: str) -> DataFrame:
+    """Per user file and text column: mean, shortest and longest value length in code points."""
     s = column_stats(Inbox.load(spark, base)).where(F.col("data_type") == "string")
     return s.select(
         "file_id", "column_name", F.col("_avg_len").alias("avg_length"),

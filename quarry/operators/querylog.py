@@ -60,6 +60,7 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def collapsed(sql):
+    """The query text with white space runs collapsed to one space and trimmed."""
     return collapse_ws(sql)
 
 
@@ -74,6 +75,7 @@ def query_type_of(sql) -> F.Column:
 
 
 def query_classify(spark: SparkSession, base: str) -> DataFrame:
+    """The type of every logged query by its leading keyword."""
     return _log(spark, base).select("query_id", query_type_of(F.col("sql_query")).alias("query_type"))
 
 
@@ -94,10 +96,12 @@ def lint_findings(log: DataFrame) -> DataFrame:
 
 
 def query_lint(spark: SparkSession, base: str) -> DataFrame:
+    """Dangerous statements and performance anti-patterns, one row per query and finding."""
     return lint_findings(_log(spark, base))
 
 
 def complexity_of(log: DataFrame) -> DataFrame:
+    """Weighted feature score, complexity class, table references and length of each query."""
     t = collapsed(F.col("sql_query"))
     score = sum(F.when(t.rlike(p), F.lit(w)).otherwise(F.lit(0)) for _, w, p in COMPLEXITY_FEATURES)
     return log.select(
@@ -111,6 +115,7 @@ def complexity_of(log: DataFrame) -> DataFrame:
 
 
 def query_complexity(spark: SparkSession, base: str) -> DataFrame:
+    """Complexity score and class, table count and length of every logged query."""
     return complexity_of(_log(spark, base)).select("query_id", "score", "complexity", "table_count", "query_length")
 
 
@@ -138,6 +143,7 @@ def fingerprint_of(sql) -> F.Column:
 
 
 def query_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Logged queries grouped by normalised-text fingerprint, with their executions and costs."""
     log = _log(spark, base)
     return log.groupBy(fingerprint_of(F.col("sql_query")).alias("fingerprint")).agg(
         F.count(F.lit(1)).alias("executions"),

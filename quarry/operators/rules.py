@@ -58,6 +58,7 @@ def _empty_samples() -> F.Column:
 
 
 def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """The declarative rule table."""
     return read_table(spark, base, "quality_rules")
 
 
@@ -332,14 +333,17 @@ def rule_null_percentage(spark: SparkSession, base: str, column: str = "email",
 
 
 def rule_worst_null_column(spark: SparkSession, base: str, max_percentage: float = 10.0) -> DataFrame:
+    """Per user file: the column with the highest null share, failing the file above the threshold."""
     return worst_null_column(FileRules(spark, base).stats(), max_percentage)
 
 
 def rule_duplicate_rows(spark: SparkSession, base: str, max_percentage: float = 5.0) -> DataFrame:
+    """Per user file: whole-record repeats, failing the file above five percent."""
     return duplicate_rows(Inbox.load(spark, base).user_records, max_percentage)
 
 
 def rule_column_types(spark: SparkSession, base: str) -> DataFrame:
+    """Per user file: well-known columns whose inferred type is implausible (counts columns, not rows)."""
     c = column_types(FileRules(spark, base).stats())
     return c.select("file_id", "passed", "severity", "failed_count", "total_count", "failed_percentage", "failed_columns")
 
@@ -349,18 +353,21 @@ def _row_rule(fr: FileRules, rules: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def rule_range(spark: SparkSession, base: str, rule_name: str = "age_range") -> DataFrame:
+    """Per user file: ages that are unreadable or outside the rule's bounds, with the first five offenders."""
     fr, r = _pick(spark, base, rule_name)
     return _row_rule(fr, r, fr.user_cells()).select(
         "file_id", "passed", "failed_count", "total_count", "failed_percentage", "sample_failed_values")
 
 
 def rule_email(spark: SparkSession, base: str, rule_name: str = "valid_email_format") -> DataFrame:
+    """Per user file: email values not of the form local@domain.tld, with the first five offenders."""
     fr, r = _pick(spark, base, rule_name)
     return _row_rule(fr, r, fr.user_cells()).select(
         "file_id", "passed", "failed_count", "total_count", "failed_percentage", "sample_failed_values")
 
 
 def rule_regex(spark: SparkSession, base: str) -> DataFrame:
+    """Per user file and enabled regex rule: non-null values that do not wholly match the pattern."""
     fr = FileRules(spark, base)
     r = fr.rules.where((F.col("table_name") == "users") & F.col("enabled") & (F.col("rule_type") == "regex"))
     return _row_rule(fr, r, fr.user_cells()).select(
@@ -369,6 +376,7 @@ def rule_regex(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rule_completeness(spark: SparkSession, base: str, rule_name: str = "name_completeness") -> DataFrame:
+    """Per user file: the share of names that are real values (not null, blank or a placeholder)."""
     fr, r = _pick(spark, base, rule_name)
     res = _row_rule(fr, r, fr.user_cells())
     return res.select(
@@ -461,9 +469,11 @@ def assess_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quality_score(spark: SparkSession, base: str) -> DataFrame:
+    """Per user file: the severity-weighted 0-100 score of its validation results."""
     fr = FileRules(spark, base)
     scores = quality_scores(fr.assess())
-    return fr.sizes().select("file_id").join(scores, "file_id", "left").select(
+    # Files without records have no results, which scores 100.
+    return fr.inbox.user_files.select("file_id").join(scores, "file_id", "left").select(
         "file_id", F.coalesce(F.col("quality_score"), F.lit(100.0)).alias("quality_score"),
         F.coalesce(F.col("rules_run"), F.lit(0)).alias("rules_run"),
         F.coalesce(F.col("rules_failed"), F.lit(0)).alias("rules_failed"),

@@ -39,6 +39,7 @@ CONTRACT_FIELDS = ["column_name", "position", "logical_type", "required", "is_ke
 
 
 def registry(spark: SparkSession, base: str) -> DataFrame:
+    """The registered contracts, one row per table, version and column."""
     return read_table(spark, base, "schema_registry").dropDuplicates(["table_name", "version", "column_name"])
 
 
@@ -99,12 +100,14 @@ def drift_findings(cols: DataFrame, contract: list[dict]) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per user file: added and removed columns, missing required columns and type mismatches against the latest users contract."""
     _, contract = current_contract(registry(spark, base))
     return drift_findings(file_columns(spark, base), contract).select(
         "file_id", "column_name", "kind", "severity", "detected_type", "contract_type")
 
 
 def file_schema_drift_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per user file: counts of schema changes and issues, compatibility and whether a migration is needed."""
     _, contract = current_contract(registry(spark, base))
     f = drift_findings(file_columns(spark, base), contract)
     per = f.groupBy("file_id").agg(

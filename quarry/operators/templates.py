@@ -55,6 +55,7 @@ def recent_signups(spark: SparkSession, base: str, as_of=AS_OF, days: int = 7,
 
 
 def age_band(age) -> F.Column:
+    """The age band label of an age (negatives fall under 20, 999 under 60+)."""
     out = F.lit(None).cast("string")
     for label, low, high in reversed(AGE_BANDS):
         cond = F.lit(True)

@@ -107,6 +107,7 @@ def preflight(inbox: Inbox, max_mb: int = MAX_MB, max_rows: int = MAX_ROWS) -> D
 
 
 def file_preflight(spark: SparkSession, base: str, max_mb: int = MAX_MB, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Per landed file: size, emptiness and malformed-row checks, missing recommended columns and long files."""
     return preflight(Inbox.load(spark, base), max_mb, max_rows)
 
 

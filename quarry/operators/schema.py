@@ -136,11 +136,12 @@ def added_columns(cols: DataFrame, contract: list[dict]) -> DataFrame:
                         F.col("f.file_id").alias("first_file_id"), F.row_number().over(order).alias("rank"))
 
 
-def next_version(spark: SparkSession, base: str, table: str = "users") -> tuple[int, list[dict], DataFrame]:
+def next_version(spark: SparkSession, base: str, table: str = "users",
+                 inbox: Inbox | None = None) -> tuple[int, list[dict], DataFrame]:
     """The next contract version: the current columns unchanged, then every added column."""
     reg = registry(spark, base)
     version, contract = current_contract(reg, table)
-    adds = added_columns(file_columns(spark, base), contract)
+    adds = added_columns(file_columns(spark, base, inbox), contract)
     top = max(c["position"] for c in contract)
     old = reg.where((F.col("table_name") == table) & (F.col("version") == version)).select(
         F.lit(table).alias("table_name"), F.lit(version + 1).alias("version"), *CONTRACT_FIELDS
@@ -154,13 +155,14 @@ def next_version(spark: SparkSession, base: str, table: str = "users") -> tuple[
     return version, contract, new.unionByName(old.select(*new.columns))
 
 
-def schema_versions(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+def schema_versions(spark: SparkSession, base: str, store_root: str | None = None,
+                    inbox: Inbox | None = None) -> DataFrame:
     """Register the next users contract version (empty when the files add no column).
 
     The widened account table is committed first; the version is appended to
     the registry table only after that commit.
     """
-    version, contract, nxt = next_version(spark, base)
+    version, contract, nxt = next_version(spark, base, inbox=inbox)
     added = nxt.where(F.col("version") == version + 1).where(~F.col("column_name").isin([c["column_name"] for c in contract]))
     if added.limit(1).count() == 0:
         return nxt.limit(0)

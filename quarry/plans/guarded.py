@@ -188,7 +188,7 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
     # (after the account table is widened and committed).
     from quarry.operators.schema import schema_versions
 
-    schema_versions(spark, base, store_root=root)
+    schema_versions(spark, base, store_root=root, inbox=inbox)
     return GuardedRun(files, new_dead, new_manifest, table, new_runs, new_alerts, root)
 
 

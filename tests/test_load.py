@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from quarry.operators.load import table_contract, upsert_accounts, verify_load
 

@@ -242,7 +242,14 @@ class FileRules:
         return self.inbox.user_file_sizes
 
     def assess(self) -> DataFrame:
-        """One validation result per user file (with records) and enabled users rule."""
+        """One validation result per user file (with records) and enabled users rule.
+
+        The results are built once per inbox and kept, since scores, summaries
+        and dimensions all read them.
+        """
+        return self.inbox.shared(f"assess-{self.as_of}", self._assess)
+
+    def _assess(self) -> DataFrame:
         rules = self.user_rules()
         meta = {r.rule_id: r.asDict() for r in rules.collect()}
         parts = [row_rule_results(self.user_cells(), rules, self.as_of)]
@@ -527,8 +534,13 @@ def issue_summary(spark: SparkSession, base: str) -> DataFrame:
         F.first("severity").alias("_sev"), F.first("rule_type").alias("rule_type"),
         F.sum("failed_count").alias("failed_count"), F.count(F.lit(1)).alias("files_failed"),
         F.sum("total_count").alias("total_rows"),
-        F.slice(F.array_distinct(F.flatten(F.collect_list(F.slice("sample_failed_values", 1, SAMPLE_SIZE)))), 1, SAMPLE_SIZE).alias("samples"),
     )
+    # Up to five distinct samples per rule, picked before anything is collected,
+    # so a rule failing in millions of files still gathers five values.
+    samples = failed.select("rule_id", F.explode("sample_failed_values").alias("sample")).distinct()
+    samples = first_k_values(samples, ["rule_id"], "sample", "sample", SAMPLE_SIZE, "samples")
+    agg = agg.join(samples, "rule_id", "left").withColumn(
+        "samples", F.coalesce(F.col("samples"), _empty_samples()))
     rules = fr.rules.select("rule_id", F.col("severity").alias("severity"))
     advice = (
         F.when(F.col("rule_type") == "null_percentage", F.lit("Fill or drop the missing values at the source"))

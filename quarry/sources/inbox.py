@@ -14,6 +14,7 @@ single line (an array of objects, or ``{column: {row_index: value}}``).
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from quarry.functions.text import (
     suffix_of,
 )
 from quarry.operators.ranking import position_within
+from quarry.sources.store import shared_root
 from quarry.sources.tables import join_small, literal_rows, read_table
 
 # Columns of the wide user-record table, in output order.
@@ -77,11 +79,17 @@ class Inbox:
     def _keep(self, df: DataFrame) -> DataFrame:
         """Cut the lineage of a frame that several plans reuse.
 
-        The frame is written once to the session's checkpoint directory (shared
-        storage on a cluster), so later plans read it back instead of parsing
-        the lines again, and a lost executor does not force a re-parse.
+        The frame is written once as Parquet below the session's checkpoint
+        directory (shared storage on a cluster) and read back, so later plans
+        read columns instead of parsing the lines again, and a lost executor
+        does not force a re-parse. A plain write computes the frame once, where
+        an uncached ``checkpoint()`` computes it twice.
         """
-        return df.checkpoint(eager=True) if self.materialize else df
+        if not self.materialize:
+            return df
+        path = f"{shared_root(self.spark)}/quarry-kept/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def shared(self, key: str, build) -> DataFrame:
         """A derived frame built once per inbox and kept for reuse (see ``_keep``)."""
@@ -154,8 +162,12 @@ class Inbox:
         inner_keys = F.flatten(
             F.transform(F.map_values(rec_map), lambda x: F.map_keys(F.try_variant_get(x, "$", "map<string,variant>")))
         )
+        # Data lines of CSV files are kept as fields and raw text only; the
+        # normalised text is kept where it is read again (headers, JSON lines).
+        keep_text = (F.col("line_no") == 1) | (F.col("format") == "json")
         out = ln.select(
-            "file_id", "line_no", "line", "raw_line", "format", "lsuffix", "blank", "fields", "quotes", "v", "comma",
+            "file_id", "line_no", F.when(keep_text, F.col("line")).alias("line"), "raw_line", "format", "lsuffix",
+            "blank", "fields", "quotes", "v", "comma",
             F.when(F.col("_t").isNotNull(), kind).alias("kind"),
             F.when(doc_array, "array").when(doc_object, "object").alias("doc_layout"),
             F.when(doc_array, F.size(rec_arr)).when(doc_object, F.size(F.array_distinct(inner_keys))).alias("doc_records"),

@@ -1,0 +1,36 @@
+"""Connected components of very large link tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.llm.frames import keep
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Every linked id with the smallest id reachable from it: (id, component).
+
+    ``links`` has long columns ``a`` and ``b``; their order, repeats and loops
+    don't matter. Each turn hangs the larger neighbours of every id, then the
+    smaller ones, on the smallest neighbour, until each component is a star
+    around its smallest id. That takes about log(size) turns, and each is two
+    joins and pre-aggregated minima, so a hub with a large share of all links
+    never meets in one task.
+    """
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        upper = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = upper.groupBy("u").agg(F.min("v").alias("m"))
+        lower = upper.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = keep(lower.unionByName(least.withColumnRenamed("m", "v")).distinct(), "component-links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    )

@@ -79,9 +79,12 @@ def _stretches(raw: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     yield start, raw[start:]
 
 
-def word_hashes(raw: np.ndarray) -> np.ndarray:
+def word_hashes(raw: np.ndarray, beginnings: tuple[int, ...] = ()) -> np.ndarray:
     """A 64-bit hash of each word of a text, in order.
 
+    With ``beginnings``, hashes of the words' first so many bytes follow, which
+    stand for stems; a beginning hashes like a word of the same letters.
+
     The hash is a polynomial over the word's bytes, taken for all words at once
     from running sums and moved to a common power with the inverse base.
     """
@@ -91,7 +94,8 @@ def word_hashes(raw: np.ndarray) -> np.ndarray:
         powers, inverses = _power_tables(len(piece))
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(BYTE[piece] * powers[: len(piece)], out=sums[1:])
-        parts.append(mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)))
+        for ends in (ends, *(np.minimum(ends, starts + first) for first in beginnings)):
+            parts.append(mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)))
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 

@@ -19,7 +19,6 @@ def components(links: DataFrame) -> DataFrame:
     never meets in one task.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
@@ -27,10 +26,10 @@ def components(links: DataFrame) -> DataFrame:
         least = upper.groupBy("u").agg(F.min("v").alias("m"))
         lower = upper.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = keep(lower.unionByName(least.withColumnRenamed("m", "v")).distinct(), "component-links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done when every id hangs on one other that hangs on none.
+        ends = edges.select("u", F.lit(1).alias("up")).unionByName(edges.select(F.col("v").alias("u"), F.lit(0).alias("up")).distinct())
+        if ends.groupBy("u").count().where("count > 1").isEmpty():
             break
-        before = now
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     )

@@ -10,6 +10,7 @@ all registers and are then confirmed on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -195,14 +196,12 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     members = sets.select("id", F.explode("bands").alias("bucket"))
     several = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = keep(members.join(several, "bucket", "left_semi"), "buckets")
-    groups = components(copies)
-    for turn in range(TURNS + 1):
+    found, placed = [], members.withColumn("group", F.col("id"))
+    for turn in range(TURNS):
+        found.append(_links(_pairs(_centred(placed, turn)), sets, docs, words))
+        groups = components(reduce(DataFrame.unionByName, found))
         placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
-        if turn < TURNS:
-            links = _links(_pairs(_centred(placed, turn)), sets, docs, words)
-        else:
-            links = _across(placed, sets, docs, words)
-        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))
+    groups = components(reduce(DataFrame.unionByName, [copies, *found, _across(placed, sets, docs, words)]))
 
     return signed.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"),

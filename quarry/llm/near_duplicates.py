@@ -120,11 +120,10 @@ def _sets_of(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return keep(wanted.mapInArrow(_elements(words), "id long, elements binary"), "shingle-sets")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
     """Those of the candidate pairs (a, b) whose full sets are similar enough."""
     side = lambda c: sets.select(F.col("id").alias(c), F.col("size").alias(f"n{c}"), F.col("registers").alias(f"r{c}"))
     likely = keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely, "a long, b long"), "likely-pairs")
-    full = _sets_of(likely.select(F.explode(F.array("a", "b")).alias("id")), docs, words)
     side = lambda c: full.select(F.col("id").alias(c), F.col("elements").alias(f"e{c}"))
     return keep(likely.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm, "a long, b long"), "links")
 
@@ -147,10 +146,9 @@ def _centred(placed: DataFrame, turn: int) -> DataFrame:
     return outside.join(centres, "bucket").select("x", F.explode(F.array("low", "high")).alias("y"))
 
 
-def _across(placed: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+def _across(placed: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
     """All groups within a bucket that a link joins, found block by block on full sets."""
     mixed = keep(_mixed(placed).withColumn("outside", F.expr("group <> largest")), "mixed-buckets")
-    full = _sets_of(mixed.select("id"), docs, words)
     parts = mixed.join(sets.select("id", "size"), "id").groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK).alias("parts"))
     member = F.struct("id", "group", "outside", "elements")
     blocks = (
@@ -196,12 +194,13 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     members = sets.select("id", F.explode("bands").alias("bucket"))
     several = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = keep(members.join(several, "bucket", "left_semi"), "buckets")
+    full = _sets_of(members.select("id"), docs, words)
     found, placed = [], members.withColumn("group", F.col("id"))
     for turn in range(TURNS):
-        found.append(_links(_pairs(_centred(placed, turn)), sets, docs, words))
+        found.append(_links(_pairs(_centred(placed, turn)), sets, full))
         groups = components(reduce(DataFrame.unionByName, found))
         placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
-    groups = components(reduce(DataFrame.unionByName, [copies, *found, _across(placed, sets, docs, words)]))
+    groups = components(reduce(DataFrame.unionByName, [copies, *found, _across(placed, sets, full)]))
 
     return signed.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"),

@@ -7,10 +7,10 @@ WITH c AS (
   UNION ALL SELECT query_id, 'truncate', 'high' FROM c WHERE regexp_matches(t, '(?i)\bTRUNCATE\b')
   UNION ALL SELECT query_id, 'delete_without_where', 'high' FROM c
     WHERE regexp_matches(t, '(?i)\bDELETE FROM [A-Za-z_][A-Za-z0-9_.]*')
-      AND NOT regexp_matches(regexp_extract(t, '(?i)\bDELETE FROM [A-Za-z_][A-Za-z0-9_.]*(.*)$', 1), '(?i)\bWHERE\b')
+      AND NOT regexp_matches(regexp_extract(t, '(?i)^.*\bDELETE FROM [A-Za-z_][A-Za-z0-9_.]*(.*)$', 1), '(?i)\bWHERE\b')
   UNION ALL SELECT query_id, 'update_without_where', 'high' FROM c
     WHERE regexp_matches(t, '(?i)\bUPDATE [A-Za-z_][A-Za-z0-9_.]* SET\b')
-      AND NOT regexp_matches(regexp_extract(t, '(?i)\bUPDATE [A-Za-z_][A-Za-z0-9_.]* SET\b(.*)$', 1), '(?i)\bWHERE\b')
+      AND NOT regexp_matches(regexp_extract(t, '(?i)^.*\bUPDATE [A-Za-z_][A-Za-z0-9_.]* SET\b(.*)$', 1), '(?i)\bWHERE\b')
   UNION ALL SELECT query_id, 'select_star', 'medium' FROM c WHERE regexp_matches(t, '(?i)\bSELECT \* ?FROM\b')
   UNION ALL SELECT query_id, 'wildcard_like', 'medium' FROM c WHERE regexp_matches(t, '(?i)\bLIKE ?''%[^'']*%''')
   UNION ALL SELECT query_id, 'or_chain', 'medium' FROM c WHERE len(regexp_extract_all(t, '(?i)\bOR\b')) >= 3

@@ -25,8 +25,9 @@ LINT_PATTERNS = [
     ("wildcard_like", "medium", r"(?i)\bLIKE ?'%[^']*%'"),
     ("not_in", "medium", r"(?i)\bNOT IN ?\("),
 ]
-DELETE_HEAD = r"(?i)\bDELETE FROM [A-Za-z_][A-Za-z0-9_.]*(.*)$"
-UPDATE_HEAD = r"(?i)\bUPDATE [A-Za-z_][A-Za-z0-9_.]* SET\b(.*)$"
+# The last such statement of a text: one without WHERE after it is the last or is followed by one.
+DELETE_HEAD = r"(?i)^.*\bDELETE FROM [A-Za-z_][A-Za-z0-9_.]*(.*)$"
+UPDATE_HEAD = r"(?i)^.*\bUPDATE [A-Za-z_][A-Za-z0-9_.]* SET\b(.*)$"
 WHERE_WORD = r"(?i)\bWHERE\b"
 OR_WORD = r"(?i)\bOR\b"
 OR_CHAIN_MIN = 3

@@ -22,7 +22,7 @@ from quarry.functions.text import DECIMAL_RE, strip_ws
 from quarry.operators.profile import column_stats
 from quarry.operators.ranking import first_k_values
 from quarry.operators.util import pct, round_half_up, side_by_side
-from quarry.sources.inbox import USER_COLUMNS, Inbox
+from quarry.sources.inbox import Inbox
 from quarry.sources.tables import join_small, literal_rows, read_table
 
 AS_OF = _dt.date(2024, 3, 31)
@@ -171,7 +171,7 @@ def worst_null_column(stats: DataFrame, max_percentage: float = 10.0) -> DataFra
 
 def duplicate_rows(records: DataFrame, max_percentage: float = 5.0) -> DataFrame:
     """Per file: records equal in every column to an earlier record (nulls equal)."""
-    groups = records.groupBy("file_id", *USER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    groups = records.groupBy("file_id", "values").agg(F.count(F.lit(1)).alias("_n"))
     per_file = groups.groupBy("file_id").agg(
         F.sum("_n").alias("total_count"), (F.sum("_n") - F.count(F.lit(1))).alias("failed_count")
     )

@@ -109,12 +109,12 @@ def schema_drift(spark: SparkSession, base: str) -> DataFrame:
 def file_schema_drift_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per user file: counts of schema changes and issues, compatibility and whether a migration is needed."""
     _, contract = current_contract(registry(spark, base))
-    f = drift_findings(file_columns(spark, base), contract)
+    inbox = Inbox.load(spark, base)
+    f = drift_findings(file_columns(spark, base, inbox), contract)
     per = f.groupBy("file_id").agg(
         F.count_if(F.col("kind").isin("column_added", "column_removed")).alias("changes"),
         F.count_if(F.col("kind").isin("required_column_missing", "type_mismatch")).alias("issues"),
     )
-    inbox = Inbox.load(spark, base)
     return inbox.user_file_sizes.select("file_id").join(per, "file_id", "left").select(
         "file_id", F.coalesce(F.col("changes"), F.lit(0)).cast("long").alias("changes"),
         F.coalesce(F.col("issues"), F.lit(0)).cast("long").alias("issues"),

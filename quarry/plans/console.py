@@ -86,7 +86,7 @@ def run_sql(spark: SparkSession, base: str, sql: str = DEFAULT_SQL, args: dict |
         result = spark.read.parquet(path)
         rows, cols = result.count(), len(result.columns)
     except Exception as exc:
-        error, rows, cols = f"{type(exc).__name__}: {exc}"[:1000], 0, 0
+        error, rows, cols = f"{type(exc).__name__}: {exc}", 0, 0
     entry = literal_rows(spark, 
         [(query_id, sql, started, time.monotonic() - t0, rows, cols, False, error)],
         "query_id long, sql_query string, executed_at timestamp, execution_time_seconds double, "

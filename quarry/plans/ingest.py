@@ -137,7 +137,7 @@ def basic_file_load(spark: SparkSession, base: str, load_time=DEFAULT_LOAD_TIME,
         failed = ["extract", "transform", "load"][len(stages)]
         stages.append((failed, None, None, 0, "failed"))
         record_run(spark, root, "basic_file_load", started, time.monotonic() - t0, "failed", failed,
-                   0, [str(exc)[:500]])
+                   0, [str(exc)])
     if failed is None:
         record_run(spark, root, "basic_file_load", started, time.monotonic() - t0, "success", "completed",
                    stages[-1][2], [])

@@ -25,6 +25,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# What an empty text is read as, since the reader would take it for the null value.
+EMPTY_MARK = "\ue000"
+
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header in every part file."""
@@ -34,8 +37,8 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported CSV folder back with every column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("emptyValue", "").csv(path))
+    text = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", EMPTY_MARK).csv(path)
+    return text.select(*[F.when(F.col(c) == EMPTY_MARK, "").otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def csv_export(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:

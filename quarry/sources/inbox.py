@@ -317,13 +317,17 @@ class Inbox:
     def user_records(self) -> DataFrame:
         """Wide text table of user records; columns a file lacks are null.
 
+        ``values`` holds the texts of all header columns, known ones or not, in
+        header order.
+
         Values are looked up by header name per record, a narrow projection
         that needs no pivot shuffle, so reordered headers land correctly.
         """
         rec = join_small(self.csv_records, self.user_files.select("file_id"), "file_id", "left_semi",
                          rows_bound=self.file_count)
         cols = [field_at(F.col("fields"), F.col("header"), c).alias(c) for c in USER_COLUMNS]
-        return self._keep(rec.select("file_id", "line_no", *cols, "header", "landed_at", "raw_line"))
+        values = F.transform("header", lambda _, k: null_if_token(F.try_element_at(F.col("fields"), k + 1)))
+        return self._keep(rec.select("file_id", "line_no", *cols, "header", values.alias("values"), "landed_at", "raw_line"))
 
     def multi_file_ingest(self) -> DataFrame:
         return self.user_records.select("file_id", "line_no", *USER_COLUMNS)
@@ -332,10 +336,9 @@ class Inbox:
     def user_cells(self) -> DataFrame:
         """Long form of the user file frames: one row per record and header column."""
         rec = self.user_records.select(
-            "file_id", "line_no", "header", F.posexplode("header").alias("pos", "column_name"),
-            *USER_COLUMNS,
+            "file_id", "line_no", "values", F.posexplode("header").alias("pos", "column_name"),
         )
-        value = F.coalesce(*[F.when(F.col("column_name") == c, F.col(c)) for c in USER_COLUMNS])
+        value = F.get("values", F.col("pos"))
         return rec.select(
             "file_id", "line_no", "column_name", (F.col("pos") + 1).cast("int").alias("position"),
             value.alias("value"),

@@ -16,7 +16,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,19 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/quarry/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """A Parquet table, or None if nothing was written to its path yet.
+
+    Any other fault is raised: a table that can't be read just now isn't empty.
+    """
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -58,10 +72,7 @@ class SnapshotTable:
         self.log_path = f"{self.path}/_commits"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        return read_if_there(self.spark.read.schema(_COMMIT_SCHEMA), self.log_path)
 
     def latest(self) -> dict | None:
         """The newest commit as a dict, or None before the first commit."""
@@ -114,13 +125,8 @@ class AppendTable:
         self.partition_by = partition_by or []
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            return reader.parquet(self.path)
-        except Exception:
-            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return read_if_there(reader, self.path)
 
     def append(self, df: DataFrame) -> DataFrame:
         """Append the rows of ``df`` not yet stored by key; returns the new rows.

@@ -58,3 +58,16 @@ def test_quality_score_formula(spark):
     # 100 - 0.3 * 20 / (0.3 + 0.3 + 0.7) = 95.38, and a score never drops below 0.
     assert s[1].quality_score == 95.38 and s[1].rules_run == 3 and s[1].rules_failed == 1
     assert s[2].quality_score == 0.0
+
+
+def test_columns_that_no_contract_lists_count_like_any_other(spark):
+    files, lines = build(spark)
+    header = "user_id,age,city,created_at"
+    rows = [header, "1,30,Oslo,2024-01-01", "1,30,Rome,2024-01-01", "1,30,Rome,2024-01-01"]
+    files = files.where("file_id = 1")
+    lines = spark.createDataFrame([(1, k + 1, text) for k, text in enumerate(rows)], lines.schema)
+    ib = Inbox(spark, files, lines, materialize=False)
+    stats = {r.column_name: r for r in profile.column_stats(ib).collect()}
+    assert (stats["city"].null_count, stats["city"].unique_count, stats["city"].data_type) == (0, 2, "string")
+    assert (stats["created_at"].null_count, stats["created_at"].data_type) == (0, "date")
+    assert rules.duplicate_rows(ib.user_records).first().failed_count == 1

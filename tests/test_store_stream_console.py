@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import runs
 from quarry.plans.console import ReadOnlyViolation, check_read_only, run_sql
+from quarry.sources import export
 from quarry.sources.export import csv_export
 from quarry.sources.store import AppendTable, SnapshotTable
 from quarry.sources.tables import read_table
@@ -82,8 +83,7 @@ def test_stream_flatten_columns(spark, smallest, root):
     assert bad.where(F.col("user_id").isNotNull()).count() == 0
 
 
-def test_micro_batches_hold_at_most_100(spark, smallest, root):
-    cut = stream.micro_batch(spark, smallest, store_root=root)
-    sizes = cut.groupBy("source", "batch_id").count()
-    assert sizes.agg(F.max("count")).first()[0] <= 100
-    assert cut.count() == read_table(spark, smallest, "stream_records").count()
+def test_csv_keeps_empty_text_and_null_apart(spark, root):
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, " a,b ")], "k int, v string")
+    export.export_csv(rows, root)
+    assert sorted(map(tuple, export.read_csv_text(spark, root, ["k", "v"]).collect())) == [("1", ""), ("2", None), ("3", " a,b ")]

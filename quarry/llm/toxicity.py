@@ -57,7 +57,7 @@ def fit(labelled: DataFrame, sample: int = 20_000, least_chi2: float = 20.0, ste
     """
     drawn = labelled.where("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "grade")
     rows = drawn.mapInArrow(_featurise, "grade int, features binary").toArrow()
-    found = [np.frombuffer(x, np.int32) for x in rows["features"].to_pylist()]
+    found = [x.view(np.int32) for chunk in rows["features"].chunks for x in texts(chunk)]
     return train(rows["grade"].to_numpy(), found, least_chi2, steps)
 
 
@@ -67,17 +67,19 @@ def train(grades: np.ndarray, found: list[np.ndarray], least_chi2: float, steps:
     top = int(grades.max()) if len(grades) else 0
     if not top or not (grades == 0).any():
         return SeverityModel(weights, np.full(max(top, 1), np.inf))
-    owner, word = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
-
     bad = grades > 0
     n, n_bad = len(grades), bad.sum()
-    seen = np.bincount(word, minlength=len(weights)).astype(float)
-    seen_bad = np.bincount(word, bad[owner], minlength=len(weights))
+    seen, seen_bad = np.zeros(len(weights)), np.zeros(len(weights))
+    for x, is_bad in zip(found, bad):  # a text's features are distinct
+        seen[x] += 1
+        if is_bad:
+            seen_bad[x] += 1
     spread = np.maximum(seen * (n - seen) * n_bad * (n - n_bad), 1)
     used = np.flatnonzero(n * (n * seen_bad - seen * n_bad) ** 2 / spread >= least_chi2)
     column = np.full(len(weights), -1)
     column[used] = np.arange(len(used))
-    owner, word = owner[column[word] >= 0], column[word[column[word] >= 0]]
+    kept = [column[x][column[x] >= 0] for x in found]
+    owner, word = np.repeat(np.arange(n), [len(x) for x in kept]), np.concatenate(kept)
 
     # Gradient steps with momentum per parameter scale; thresholds stay ordered by sorting.
     w, cut = np.zeros(len(used)), np.linspace(1, 2, top)

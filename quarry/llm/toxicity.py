@@ -41,10 +41,19 @@ def features(raw: np.ndarray) -> np.ndarray:
     return np.unique((word_hashes(raw, STEMS) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
 
 
-def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = pa.array([features(raw).tobytes() for raw in texts(batch["text"])], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["grade"], found], ["grade", "features"])
+def _trainer(least_chi2: float, steps: int):
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grades, found = [], []
+        for batch in batches:
+            grades.append(batch["grade"].to_numpy())
+            found += [features(raw) for raw in texts(batch["text"])]
+        if found:
+            model = train(np.concatenate(grades), found, least_chi2, steps)
+            used = np.flatnonzero(model.weights)
+            columns = [pa.array([used]), pa.array([model.weights[used]]), pa.array([model.thresholds])]
+            yield pa.RecordBatch.from_arrays(columns, ["used", "weights", "thresholds"])
+
+    return trained
 
 
 def fit(labelled: DataFrame, sample: int = 20_000, least_chi2: float = 20.0, steps: int = 400) -> SeverityModel:
@@ -53,12 +62,17 @@ def fit(labelled: DataFrame, sample: int = 20_000, least_chi2: float = 20.0, ste
     At most ``sample`` labelled rows take part, those with the smallest hashes
     of their doc_id. Only words whose presence depends on toxicity (chi-squared
     of ``least_chi2`` or more) get a weight. Without rows of two grades, nothing
-    is ever judged toxic.
+    is ever judged toxic. One task trains the model on the sample, so that Spark's
+    driver holds only the weights.
     """
     drawn = labelled.where("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "grade")
-    rows = drawn.mapInArrow(_featurise, "grade int, features binary").toArrow()
-    found = [x.view(np.int32) for chunk in rows["features"].chunks for x in texts(chunk)]
-    return train(rows["grade"].to_numpy(), found, least_chi2, steps)
+    fitted = drawn.coalesce(1).mapInArrow(
+        _trainer(least_chi2, steps), "used array<long>, weights array<float>, thresholds array<double>"
+    )
+    weights, thresholds = np.zeros(1 << FEATURE_BITS, np.float32), np.array([np.inf])
+    for row in fitted.collect():
+        weights[row.used], thresholds = row.weights, np.array(row.thresholds)
+    return SeverityModel(weights, thresholds)
 
 
 def train(grades: np.ndarray, found: list[np.ndarray], least_chi2: float, steps: int) -> SeverityModel:

@@ -1,8 +1,8 @@
 """The SQL console: read-only queries over the registered tables, capped and logged.
 
-``spark.sql`` runs commands eagerly, so statements are gated before they reach
-Spark: comments and string literals are removed, and the text must start with
-SELECT, WITH, VALUES or TABLE and name no writing or session-changing keyword.
+``spark.sql`` runs commands eagerly, so statements are gated before they run:
+Spark's own parser reads the text, and no step of the parsed query, its common
+table expressions or its subqueries may write or change the session.
 Parameters are bound by Spark (``:name`` markers), never pasted into the text.
 Each run appends one entry to the console's query log.
 """
@@ -10,10 +10,11 @@ Each run appends one entry to the console's query log.
 from __future__ import annotations
 
 import datetime as _dt
-import re
 import time
 import uuid
 
+from py4j.java_gateway import is_instance_of
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.store import AppendTable, new_run_root
@@ -21,13 +22,13 @@ from quarry.sources.tables import literal_rows, register_tables
 
 MAX_ROWS = 10_000
 
-# Keywords that write data, change schemas or change the session.
-WRITE_KEYWORDS = [
-    "INSERT", "UPDATE", "DELETE", "MERGE", "CREATE", "DROP", "ALTER", "TRUNCATE", "REPLACE", "GRANT",
-    "REVOKE", "SET", "RESET", "CACHE", "UNCACHE", "REFRESH", "MSCK", "LOAD", "ADD", "USE", "ANALYZE",
-    "OPTIMIZE", "VACUUM", "COPY", "CALL", "EXECUTE", "DECLARE",
+# What Spark's parser makes of statements that write, or change schemas or the session.
+ACTING_CLASSES = [
+    "org.apache.spark.sql.catalyst.plans.logical.Command",
+    "org.apache.spark.sql.catalyst.plans.logical.ParsedStatement",
 ]
-READ_STARTS = ["SELECT", "WITH", "VALUES", "TABLE", "FROM"]
+# Steps of other classes that run a text as a statement, or a program.
+ACTING_STEPS = ["UnresolvedExecuteImmediate", "ExecuteImmediateQuery", "ScriptTransformation"]
 
 # A query over the landing zone that the console's overview runs.
 DEFAULT_SQL = """
@@ -43,24 +44,19 @@ class ReadOnlyViolation(ValueError):
     """Raised for console text that could write or change the session."""
 
 
-def _strip(sql: str) -> str:
-    text = re.sub(r"--[^\n]*", " ", sql)
-    text = re.sub(r"/\*.*?\*/", " ", text, flags=re.S)
-    text = re.sub(r"'(?:[^']|'')*'", "''", text)
-    return re.sub(r"\s+", " ", text).strip()
-
-
-def check_read_only(sql: str) -> None:
-    """Raise ``ReadOnlyViolation`` unless the text is one read-only statement."""
-    text = _strip(sql).rstrip(";").strip()
-    if ";" in text:
-        raise ReadOnlyViolation("one statement at a time")
-    words = re.findall(r"[A-Za-z_]+", text.upper())
-    if not words or words[0] not in READ_STARTS:
-        raise ReadOnlyViolation("only SELECT, WITH, VALUES or TABLE queries are allowed")
-    bad = sorted(set(words) & set(WRITE_KEYWORDS))
-    if bad:
-        raise ReadOnlyViolation(f"write or session keywords are not allowed: {', '.join(bad)}")
+def check_read_only(spark: SparkSession, sql: str) -> None:
+    """Raise ``ReadOnlyViolation`` unless Spark parses the text as one query that only reads."""
+    try:
+        steps = [spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)]
+    except ParseException as error:
+        raise ReadOnlyViolation(f"not one valid query: {error}") from error
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        if kind in ACTING_STEPS or any(is_instance_of(spark.sparkContext._gateway, step, c) for c in ACTING_CLASSES):
+            raise ReadOnlyViolation(f"only queries that read are allowed, not {kind}")
+        for inner in (step.children(), step.innerChildren()):
+            steps += [inner.apply(i) for i in range(inner.size())]
 
 
 def run_sql(spark: SparkSession, base: str, sql: str = DEFAULT_SQL, args: dict | None = None,
@@ -78,7 +74,7 @@ def run_sql(spark: SparkSession, base: str, sql: str = DEFAULT_SQL, args: dict |
     error = None
     result = None
     try:
-        check_read_only(sql)
+        check_read_only(spark, sql)
         register_tables(spark, base)
         df = spark.sql(sql, args=args).limit(max_rows)
         path = f"{root}/results/{query_id}"

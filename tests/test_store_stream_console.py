@@ -29,13 +29,19 @@ def test_append_table_skips_stored_keys(spark, root):
     assert sorted(r.id for r in a.read().collect()) == list(range(6))
 
 
-def test_read_only_gate():
-    check_read_only("-- note\nWITH x AS (SELECT 1) SELECT * FROM x")
-    check_read_only("select 'drop table users' as s")
+def test_read_only_gate(spark):
+    for good in ["-- note\nWITH x AS (SELECT 1) SELECT * FROM x", "select 'drop table users' as s;",
+                 "SELECT replace(path, '/', '_') FROM t WHERE a > :a", "VALUES (1)", "TABLE t"]:
+        check_read_only(spark, good)
     for bad in ["DELETE FROM t", "WITH x AS (SELECT 1) INSERT INTO t SELECT * FROM x", "SELECT 1; DROP TABLE t",
-                "CREATE TABLE t AS SELECT 1", "SET spark.sql.ansi.enabled=false", ""]:
+                "CREATE TABLE t AS SELECT 1", "SET spark.sql.ansi.enabled=false", "",
+                "WITH x AS (SELECT '--' AS c) INSERT INTO t SELECT * FROM x",
+                "FROM a INSERT INTO b SELECT * INSERT INTO c SELECT *", "EXECUTE IMMEDIATE 'DROP TABLE t'",
+                "BEGIN DROP TABLE t; END", "CACHE TABLE t",
+                "SELECT (SELECT max(b) FROM (SELECT TRANSFORM(a) USING 'cat' AS (b) FROM t))",
+                "WITH x AS (SELECT TRANSFORM(a) USING 'cat' AS (b) FROM t) SELECT * FROM x"]:
         with pytest.raises(ReadOnlyViolation):
-            check_read_only(bad)
+            check_read_only(spark, bad)
 
 
 def test_run_sql_caps_binds_and_logs(spark, smallest, root):

@@ -199,6 +199,7 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     for turn in range(TURNS):
         found.append(_links(_pairs(_centred(placed, turn)), sets, full))
         groups = components(reduce(DataFrame.unionByName, found))
+        found = [groups.select(F.col("id").alias("a"), F.col("component").alias("b"))]
         placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
     groups = components(reduce(DataFrame.unionByName, [copies, *found, _across(placed, sets, full)]))
 

@@ -35,7 +35,8 @@ BYTE = mix(np.arange(1, 257, dtype=np.uint64))[LOWER]  # equal for a letter's tw
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of BASE and of its inverse."""
     if len(_powers[0]) <= n:
         size = max(2 * n, 4096)
         for k, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
@@ -91,7 +92,7 @@ def word_hashes(raw: np.ndarray, beginnings: tuple[int, ...] = ()) -> np.ndarray
     parts = []
     for _, piece in _stretches(raw):
         starts, ends = word_spans(piece)
-        powers, inverses = _power_tables(len(piece))
+        powers, inverses = power_tables(len(piece))
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(BYTE[piece] * powers[: len(piece)], out=sums[1:])
         for ends in (ends, *(np.minimum(ends, starts + first) for first in beginnings)):

@@ -36,6 +36,11 @@ SURROUNDINGS = set(
     "menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies respond share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
 )
+# Those of them that, after the article has begun, hold articles by others: comments and teasers.
+FOREIGN = set(
+    "ad ads advert adverts advertisement comment comments disqus promo promoted related replies respond sidebar sponsor sponsored widget".split()
+)
+HEADINGS = set("h1 h2 h3 h4 h5 h6 header hgroup".split())
 
 # Made-up pages to learn from: "+" opens a block of the article, "-" any other one.
 LABELLED = (
@@ -55,6 +60,10 @@ LABELLED = (
     " or by telephone during the opening hours of the office.</footer>",
     "<header><p>-The daily paper of the valley, founded long ago and read by all who live here.</header><article><p>+Yes.<ul><li>+One thing"
     "<li>+Another thing</ul></article><form><p>-Leave your address here and we will send you our letter each week.</form>",
+    # Names on the page as a whole, on the article itself and on a wrapper around it say nothing about the text.
+    "<body class=with-sidebar><div id=search-results><article class='post comments-open'><div class=entry-header><h1>+Found</h1></div><p>+One short"
+    " line.</article></div><div class=comments><article class=comment><p>-I had looked for this for a long time and am glad that it is here now."
+    "</article></div></body>",
     # Surroundings come in all lengths.
     "".join(f"<aside><p>-{' '.join(['story'] * words)}</aside>" for words in range(1, 120, 3)),
 )
@@ -65,10 +74,11 @@ class _Page:
 
     def __init__(self, html: str):
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, in surroundings, in an article
+        # Tag; in surroundings: 0 no, 1 unless an article starts inside, 2 for good; in an article.
+        self.open: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.linked: list[str] = []
-        self.link, at = False, 0
+        self.link, self.begun, at = False, False, 0  # begun: the article has text below its title
         for m in _MARKUP.finditer(html):
             self.add(html[at : m.start()])
             at = m.end()
@@ -89,8 +99,9 @@ class _Page:
     def close(self) -> None:
         text = " ".join(unescape("".join(self.parts)).split())
         if text:
-            _, outside, article = self.open[-1] if self.open else ("", False, False)
-            self.blocks.append((text, len(text.split()), len(" ".join(self.linked).split()), outside, article))
+            tag, outside, article = self.open[-1] if self.open else ("", 0, False)
+            self.begun |= article and tag not in HEADINGS
+            self.blocks.append((text, len(text.split()), len(" ".join(self.linked).split()), outside > 0, article))
         self.parts, self.linked = [], []
 
     def tag(self, tag: str, closes: bool, attributes: str) -> None:
@@ -107,12 +118,19 @@ class _Page:
                     del self.open[k:]
                     break
         elif tag not in VOID and tag not in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
-            _, outside, article = self.open[-1] if self.open else ("", False, False)
+            _, outside, article = self.open[-1] if self.open else ("", 0, False)
             names = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else set()
-            if tag in OUTSIDE and not (tag == "header" and article) or names & SURROUNDINGS:
-                outside, article = True, False
-            elif tag in ("article", "main") and not outside:
-                article = True
+            foreign = self.begun and bool(names & FOREIGN)
+            if tag in ("article", "main"):
+                # An article in an article can be a comment on it; else its names speak of the layout.
+                if tag == "article" and foreign and any(t == "article" for t, _, _ in self.open):
+                    outside, article = 2, False
+                elif outside < 2:
+                    outside, article = 0, True
+            elif tag in OUTSIDE and not (tag == "header" and article):
+                outside, article = 1 if tag == "form" else 2, False  # a form can hold the whole page
+            elif tag not in ("html", "body") and names & SURROUNDINGS - ({"header"} if article else set()):
+                outside, article = max(outside, 2 if foreign else 1), False
             self.open.append((tag, outside, article))
 
     def features(self) -> np.ndarray:

@@ -38,3 +38,18 @@ def test_page_text(spark):
     assert main_text(html) == "A & B\n\nShort. line\n\nMore text"
     rows = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "v", "")], "page_id long, url string, html string")
     assert {r.page_id: r.n_chars for r in extract(rows).collect()} == {1: 29, 2: 0, 3: 0}
+
+
+def test_names_of_wrappers_do_not_hide_an_article():
+    article = "<h1>A title</h1><p>Short text."
+    comments = "<div id=comments><article class=comment><p>I never read a better story than this one in all my long life, and I read a lot.</article></div>"
+    for html in (
+        f'<body class="with-sidebar"><article>{article}</article>{comments}',
+        f'<div id="search-results"><article>{article}</article></div>{comments}',
+        f'<div class="layout sidebar-left"><main class="search"><header class="entry-header"><h1>A title</h1></header><p>Short text.{comments}</main></div>',
+        f'<article class="post comments-open">{article}{comments}</article>',
+        f'<article class="post">{article}<article class="comment"><p>Thanks.</article></article>',
+    ):
+        assert main_text(html) == "A title\n\nShort text.", html
+    results = "".join(f"<div class=search-result><article><p>Result {k}</article></div>" for k in (1, 2))
+    assert main_text(results) == "Result 1\n\nResult 2"

@@ -1,8 +1,9 @@
 """Main text of web pages from flat text blocks.
 
-A page becomes a flat list of text blocks. A block is judged by its words and
-link density, those of its neighbours, and the kind of container it stands in,
-with a decision tree that is trained on the small labelled pages below.
+A page becomes a flat list of text blocks. Blocks in an article or main element
+are kept and those in its surroundings dropped. Where no container tells, a block
+is judged by its words and link density and those of its neighbours, with a
+decision tree that is trained on the small labelled pages below.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -42,33 +44,33 @@ FOREIGN = set(
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6 header hgroup".split())
 
-# Made-up pages to learn from: "+" opens a block of the article, "-" any other one.
+# A made-up page to learn from, beside those of untagged(): "+" opens a block of the article, "-" any other one.
 LABELLED = (
-    "<nav><ul><li><a>-Home</a><li><a>-All our news</a></ul></nav><article><h1>+A title of some words</h1><p>+A paragraph with a good number of"
-    " words that tells what happened on the day.<p>+Short.<p>+Another paragraph of many words with <a>one link</a> in the middle of the text."
-    "</article><footer>-Copyright by the owners of this page, all rights reserved, no copying without leave.</footer>",
-    "<div class=ad>-Buy two of these fine things now and get a third one free of charge this week only.</div><main><p>+Brief.<p>+"
-    "The council met on Monday to speak about the new bridge and its costs for the town.<div class=comments><p>-I think this bridge is a"
-    " waste of money and I have said so for years.</div></main><aside><p>-Most read stories of the week in our town and around it.</aside>",
     "<div><a>-Start</a> <a>-Shop</a> <a>-Help</a></div><div><p>+This page has no container that names its article, but it has long blocks of plain"
     " text without links, one after the other.<p>+That is how older pages were written, and readers found their way all the same, as the text"
-    " stood in the middle.</div><div>-Terms</div><div><a>-Contact us</a></div>",
-    "<div class=sidebar><p>-Our editor has written for this paper since the spring of the great flood, lives by the river with two dogs and a cat, and"
-    " likes to hear from readers who know more than we do.</div><article><p>+Rain is on its way.</article><div class=notice><p>-We keep small files on"
-    " your device so that the page knows you when you come back, and so that we can count how many readers each story has on every day of the week."
-    "</div><footer><p>-All words and pictures belong to the paper and those who made them, and nobody may copy them without asking us first by letter"
-    " or by telephone during the opening hours of the office.</footer>",
-    "<header><p>-The daily paper of the valley, founded long ago and read by all who live here.</header><article><p>+Yes.<ul><li>+One thing"
-    "<li>+Another thing</ul></article><form><p>-Leave your address here and we will send you our letter each week.</form>",
-    # Names on the page as a whole, on the article itself and on a wrapper around it say nothing about the text.
-    "<body class=with-sidebar><div id=search-results><article class='post comments-open'><div class=entry-header><h1>+Found</h1></div><p>+One short"
-    " line.</article></div><div class=comments><article class=comment><p>-I had looked for this for a long time and am glad that it is here now."
-    "</article></div></body>",
-    # Surroundings come in all lengths.
-    "".join(f"<aside><p>-{' '.join(['story'] * words)}</aside>" for words in range(1, 120, 3)),
+    " stood in the middle.</div><div>-Terms</div><div><a>-Contact us</a></div>"
 )
 
 
+def untagged(seed: int) -> str:
+    """A made-up labelled page without an article tag, with short blocks between long ones and long link lists."""
+    rng = Random(seed)
+    words = lambda low, high: " ".join(["word"] * rng.randint(low, high))
+    links = lambda low, high: [f"<a>-{words(1, 8)}</a>" for _ in range(rng.randint(low, high))]
+    row = lambda found: f"<div>{' '.join(found)}</div>" if rng.random() < 0.5 else f"<ul><li>{'<li>'.join(found)}</ul>"
+    page = [row(links(2, 40)), f"<div><h1>+{words(2, 14)}</h1>"]
+    for _ in range(rng.randint(2, 5)):
+        page += [f"<p>+{words(15, 120)} <a>{words(1, 4)}</a> {words(1, 20)}</p>" for _ in range(rng.randint(1, 3))]
+        items = ["<ul>", *[f"<li>+{words(1, 15)}" for _ in range(rng.randint(2, 7))], "</ul>"]
+        page += rng.choice([[f"<p>+{words(1, 12)}</p>"], [f"<h2>+{words(1, 9)}</h2>"], items])
+    page += [f"<p>+{words(15, 120)}</p></div>"]
+    if rng.random() < 0.3:
+        return "".join(page)
+    for _ in range(rng.randint(1, 3)):
+        page += [rng.choice(["", f"<h3>-{words(1, 4)}</h3>"]), row(links(3, 60))]
+    return "".join([*page, f"<div>-{words(2, 20)}</div>", *rng.choice([[], links(1, 1)])])
+
+
 class _Page:
     """Text blocks of a page with their words, words in links, and container."""
 
@@ -160,9 +162,11 @@ def grow(x: np.ndarray, y: np.ndarray, depth: int = 6):
 
 @cache
 def trained():
-    pages = [_Page(html) for html in LABELLED]
+    """A tree that keeps articles and drops surroundings; where no container tells, it has learned from words and links."""
+    pages = [_Page(html) for html in (LABELLED, *map(untagged, range(60)))]
     labels = np.array([block[0][0] == "+" for page in pages for block in page.blocks], float)
-    return grow(np.vstack([page.features() for page in pages]), labels)
+    learned = grow(np.vstack([page.features() for page in pages]), labels)
+    return 7, 0.5, (6, 0.5, learned, 0.0), 1.0
 
 
 def _judge(tree, x: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:

@@ -53,3 +53,16 @@ def test_names_of_wrappers_do_not_hide_an_article():
         assert main_text(html) == "A title\n\nShort text.", html
     results = "".join(f"<div class=search-result><article><p>Result {k}</article></div>" for k in (1, 2))
     assert main_text(results) == "Result 1\n\nResult 2"
+
+
+def test_neighbours_decide_on_pages_without_article_tags():
+    # Made-up pages that the classifier hasn't seen.
+    long = "The river rose by two metres in the night and the people of the lower town carried what they could up the hill to the school."
+    stories = " ".join(f"<a>Another story of the week number {k}</a>" for k in range(30))
+    blocks = ["The flood", long, "What was lost", long, "Two bridges", "The old mill by the weir", "A boat", long, "Nobody was hurt.", long]
+    tags = ["h1", "p", "h2", "p", "li", "li", "li", "p", "p", "p"]
+    body = "".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks))
+    html = f"<div><a>Home</a> <a>News</a></div><div>{body}</div><h3>Most read</h3><div>{stories}</div><div>Valley Paper</div><div><a>Terms</a></div>"
+    assert main_text(html).split("\n\n") == blocks
+    table = f"<table><tr><td><a>Start</a><td><a>Archive</a></table><table><tr><td><h2>{blocks[0]}</h2>{long}<p>{blocks[8]}<p>{long}</table><ul><li>{stories}</ul>"
+    assert main_text(table).split("\n\n") == [blocks[0], long, blocks[8], long]

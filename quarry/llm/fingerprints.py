@@ -122,7 +122,10 @@ def edited_neighbours(docs: DataFrame) -> DataFrame:
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / ranges for k in range(1, ranges)] + [1.0]
     found = rows.agg(F.percentile_approx("id", shares, 10 * ranges)).first()[0]
-    opening = sorted(set(found or []), reverse=True)
+    # Percentiles are rounded to doubles; a range opens with its largest id, which a row must have.
+    limits = F.array(*[F.lit(x) for x in sorted(set(found or [0]))])
+    largest = rows.groupBy(F.size(F.filter(limits, lambda x: x >= F.col("id")))).agg(F.max("id").alias("id")).collect()
+    opening = sorted((r.id for r in largest), reverse=True)
     opens = F.array(*[F.lit(x) for x in opening]) if opening else F.array(F.lit(0))
     part = F.size(F.filter(opens, lambda x: x >= F.col("id"))) - 1
     ghost = F.when(F.array_contains(opens, F.col("id")), F.pmod(part - 1, F.lit(max(len(opening), 1))))

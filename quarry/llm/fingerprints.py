@@ -1,6 +1,6 @@
 """Similarity digests of improbable features.
 
-Byte windows at word starts are ranked by how rare their entropy is in the whole
+Byte windows at word starts, and at content-defined places in long words, are ranked by how rare their entropy is in the whole
 corpus; the rarest among neighbours are the text's features. They go into a
 chain of Bloom filters, and texts are compared by the filters' common bits.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.frames import documents
-from quarry.llm.words import IS_WORD, mix, texts
+from quarry.llm.words import mix, texts, word_spans
 
 WIDTH = 24  # bytes of a window
 NEIGHBOURS = 4  # windows of which the rarest is taken
@@ -30,9 +30,35 @@ PART = np.array([0.0] + [n * np.log2(n) for n in range(1, WIDTH + 1)], np.float3
 POWERS = mix(np.arange(1, WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def inner_starts(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places in words that are longer than a window, at most half a window apart.
+
+    They are where a hash of four bytes is the least of some 12 in a row, so they
+    depend on nearby text alone.
+    """
+    long = ends - starts > WIDTH
+    if not long.any():
+        return starts[:0]
+    found = []
+    for k in range(0, len(raw), STRETCH):
+        piece = np.append(raw[k : k + STRETCH + 3], np.zeros(3, np.uint8)).astype(np.uint32)
+        code = (piece[:-3] | piece[1:-2] << 8 | piece[2:-1] << 16 | piece[3:] << 24) * np.uint32(0x9E3779B1)
+        code = code[:STRETCH] ^ code[:STRETCH] >> 15
+        least = np.pad(code, 11, constant_values=np.iinfo(np.uint32).max)
+        for pick in (np.minimum, np.maximum):
+            for step in (1, 2, 4, 4):
+                least = pick(least[:-step], least[step:])
+        found.append(np.flatnonzero(code == least) + k)
+    places = np.concatenate(found)
+    word = np.searchsorted(starts, places, "right") - 1
+    return places[(word >= 0) & long[word] & (places > starts[word]) & (places < ends[word])]
+
+
 def windows(raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Entropy bin and hash of the windows at word starts, for a stretch of text at a time."""
-    starts = np.flatnonzero(IS_WORD[raw] & ~np.concatenate([[False], IS_WORD[raw[:-1]]]))
+    """Entropy bin and hash of the windows, for a stretch of text at a time."""
+    starts, ends = word_spans(raw)
+    if len(inner := inner_starts(raw, starts, ends)):
+        starts = np.union1d(starts, inner)
     starts = starts[starts + WIDTH <= len(raw)]
     for k in range(0, len(starts), STRETCH // WIDTH):
         inside = raw[starts[k : k + STRETCH // WIDTH, None] + np.arange(WIDTH)]

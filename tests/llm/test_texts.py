@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from quarry.llm.fingerprints import BINS, WIDTH, digest, inner_starts, likeness
 from quarry.llm.passages import chunks
 from quarry.llm.sketch import registers, similarity
 from quarry.llm.words import shingles, word_hashes
@@ -47,3 +48,14 @@ def test_chunks_resist_insertions():
     whole, shifted = chunks(raw(" ".join(words))), chunks(raw("some new words " + " ".join(words)))
     assert whole[1].sum() == 200 and whole[1].max() <= 8
     assert len(set(whole[2].tolist()) & set(shifted[2].tolist())) >= len(whole[2]) - 4
+
+
+def test_fingerprints_cover_texts_without_spaces():
+    rng, rarity = np.random.default_rng(2), np.arange(BINS)
+    letters = lambda: "".join(chr(0x4E00 + k) for k in rng.integers(0, 3000, 2000))
+    start, a, b = letters()[:20], letters(), letters()
+    one, other, shifted = (digest(raw(text), rarity) for text in (start + a, start + b, "日本" + a))
+    assert likeness(one, other) < 0.2 < 0.8 < likeness(one, shifted)
+    whole = raw(a)
+    places = inner_starts(whole, np.array([0]), np.array([len(whole)]))
+    assert np.diff(places, prepend=0, append=len(whole)).max() <= WIDTH // 2

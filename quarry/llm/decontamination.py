@@ -41,11 +41,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, at_word (of the document) and share, the best share
     of equal words over 16 words of the item (all of a shorter item) around a
-    hit; 0.75 or more count. Items with fewer than 8 words, null texts and null
-    ids give nothing.
+    hit; 0.75 or more count. Items with fewer than 8 words count only where a
+    document holds them word for word. Null texts and null ids give nothing.
     """
     items = benchmark.where("item_id is not null").select("item_id", word_codes("text").alias("codes"))
-    items = keep(items.where(F.size("codes") >= SHORTEST).distinct(), "benchmark-words")
+    items = keep(items.where("codes is not null").distinct(), "benchmark-words")
+    return similar(docs, items.where(F.size("codes") >= SHORTEST)).unionByName(verbatim(docs, items.where(F.size("codes") < SHORTEST)))
+
+
+def verbatim(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of a document and a whole item (item_id, codes) in it, at its first place."""
+    lengths = sorted(r.n for r in items.select(F.size("codes").alias("n")).distinct().collect())
+    known = items.select("item_id", F.xxhash64("codes").alias("whole"))
+    words = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), word_codes("text").alias("codes"))
+    if not lengths:
+        words = words.limit(0)
+    places = words.where("codes is not null").select("doc_id", "codes", F.explode(F.sequence(F.lit(0), F.size("codes") - 1)).alias("at"))
+    runs = [F.when(F.col("at") + n <= F.size("codes"), F.xxhash64(F.slice("codes", F.col("at") + 1, n))) for n in lengths]
+    found = places.select("doc_id", "at", F.explode(F.array(*runs).cast("array<bigint>")).alias("whole")).join(known, "whole")
+    return found.groupBy("doc_id", "item_id").agg(F.min("at").cast("long").alias("at_word"), F.lit(1.0).alias("share"))
+
+
+def similar(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of a document and an item (item_id, codes) that share a passage, in which words may be replaced."""
     from_items = seeds(items, "item_id", "codes").select("seed", "item_id", F.col("at").alias("item_at"))
     known = keep(from_items, "benchmark-seeds")
     if known.count() * 64 <= BROADCAST_BYTES:  # a hash table entry takes less
@@ -71,8 +89,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without benchmark passages, whole; rows without doc_id stay."""
-    bad = contaminated(docs, benchmark).select(F.col("doc_id").alias("id")).distinct()
+    """The documents without benchmark passages, whole; rows without doc_id stay.
+
+    Items with fewer than 8 words drop nothing: many documents hold them by chance.
+    """
+    bad = contaminated(docs, benchmark.where(F.size(word_codes("text")) >= SHORTEST)).select(F.col("doc_id").alias("id")).distinct()
     return boxed(docs, id=F.col("doc_id").cast("long")).join(bad, "id", "left_anti").select("row.*")
 
 

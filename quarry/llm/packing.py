@@ -56,19 +56,22 @@ def pack(docs: DataFrame, buckets: int = 16, budget: int = 65_536) -> DataFrame:
     rows times padded length stay within ``budget``, but for a longer text, which
     is a batch of its own. No text is cut or dropped; empty and null ones count
     as 0 tokens and are padded like one. Added columns replace columns of the
-    same name. Order within a bucket follows a hash, so batches are mixed.
+    same name. A padded length is the largest length in its bucket. Lengths over 256
+    that differ by less than 1% can be kept together, so the padded total is at
+    most 1% above the least possible. Order within a bucket follows a hash, so batches are mixed.
     """
     # Written once, as the costly lengths are used again and again below.
     docs = keep(docs, "text-lengths")
     slices = F.pmod(F.xxhash64("doc_id", F.lit("slice")), F.lit(SLICES))
     rows = boxed(docs, cell=rounded_up(F.col("n_tokens")), slice=slices, by=F.xxhash64("doc_id"))
-    counts = keep(rows.groupBy("cell", "slice").agg(F.count("*").alias("n")), "length-counts")
-    histogram = counts.groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
+    counts = keep(rows.groupBy("cell", "slice").agg(F.count("*").alias("n"), F.max("row.n_tokens").alias("top")), "length-counts")
+    histogram = counts.groupBy("cell").agg(F.sum("n").alias("n"), F.greatest(F.max("top"), F.lit(1)).alias("top")).orderBy("cell").toPandas()
     if histogram.empty:
-        uppers = [1]
+        uppers, cells = [1], {1: 1}
     else:
-        uppers = boundaries(histogram["cell"].to_numpy(), histogram["n"].to_numpy(), buckets)
-    padded = F.coalesce(*[F.when(F.col("cell") <= upper, F.lit(upper)) for upper in uppers]).cast("long")
+        uppers = boundaries(histogram["top"].to_numpy(), histogram["n"].to_numpy(), buckets)
+        cells = dict(zip(histogram["top"].tolist(), histogram["cell"].tolist()))
+    padded = F.coalesce(*[F.when(F.col("cell") <= cells[upper], F.lit(upper)) for upper in uppers]).cast("long")
 
     earlier = Window.partitionBy("padded_length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = counts.groupBy(padded.alias("padded_length"), "slice").agg(F.sum("n").alias("n"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import documents
+from quarry.llm.frames import documents, keep
 from quarry.llm.words import texts, word_hashes
 
 FEATURE_BITS = 20
@@ -41,12 +41,18 @@ def features(raw: np.ndarray) -> np.ndarray:
     return np.unique((word_hashes(raw, STEMS) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = pa.array([features(raw) for raw in texts(batch["text"])], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["grade"], found], ["doc_id", "grade", "found"])
+
+
 def _trainer(least_chi2: float, steps: int):
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grades, found = [], []
         for batch in batches:
             grades.append(batch["grade"].to_numpy())
-            found += [features(raw) for raw in texts(batch["text"])]
+            found += [x.values.to_numpy() for x in batch["found"]]
         if found:
             model = train(np.concatenate(grades), found, least_chi2, steps)
             used = np.flatnonzero(model.weights)
@@ -56,17 +62,31 @@ def _trainer(least_chi2: float, steps: int):
     return trained
 
 
-def fit(labelled: DataFrame, sample: int = 20_000, least_chi2: float = 20.0, steps: int = 400) -> SeverityModel:
-    """Fit grades 0, 1, 2, ... of (doc_id, text, grade).
+def labelled_features(docs: DataFrame, grades: DataFrame, sample: int) -> DataFrame:
+    """(doc_id, grade, found) of at most ``sample`` labelled documents, those with the smallest id hashes.
 
-    At most ``sample`` labelled rows take part, those with the smallest hashes
-    of their doc_id. Only words whose presence depends on toxicity (chi-squared
-    of ``least_chi2`` or more) get a weight. Without rows of two grades, nothing
-    is ever judged toxic. One task trains the model on the sample, so that Spark's
-    driver holds only the weights.
+    The sample is drawn from ids alone. Only its texts are read whole, where they
+    lie, and leave their task as feature numbers.
+    """
+    ids, grades = docs.select(F.col("doc_id").cast("long")), grades.select(F.col("doc_id").cast("long"), F.col("grade").cast("int"))
+    known = grades.where("grade is not null").join(ids, "doc_id", "left_semi")
+    drawn = keep(known.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample), "labelled-sample")
+    # At most ``sample`` rows of two numbers are broadcast.
+    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id")
+    found = chosen.select("doc_id", "grade", "text").mapInArrow(_features, "doc_id long, grade int, found array<int>")
+    once = found.groupBy("doc_id").agg(F.min(F.struct("grade", "found")).alias("row"))
+    return once.select("doc_id", "row.*")
+
+
+def fit(docs: DataFrame, grades: DataFrame, sample: int = 20_000, least_chi2: float = 20.0, steps: int = 400) -> SeverityModel:
+    """Fit grades 0, 1, 2, ... of (doc_id, grade) to the texts of ``docs``.
+
+    At most ``sample`` labelled documents take part. Only words whose presence depends on
+    toxicity (chi-squared of ``least_chi2`` or more) get a weight. Without rows of two
+    grades, nothing is ever judged toxic. One task trains the model on the sample's
+    feature numbers, so that Spark's driver holds only the weights.
     """
-    drawn = labelled.where("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "grade")
-    fitted = drawn.coalesce(1).mapInArrow(
+    fitted = labelled_features(docs, grades, sample).repartition(1).mapInArrow(
         _trainer(least_chi2, steps), "used array<long>, weights array<float>, thresholds array<double>"
     )
     weights, thresholds = np.zeros(1 << FEATURE_BITS, np.float32), np.array([np.inf])
@@ -130,14 +150,14 @@ def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return columns.mapInArrow(judge, "doc_id long, expected_severity double, toxic boolean")
 
 
-def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def graded(labels: DataFrame) -> DataFrame:
     """Grades from labels: 0 clean, 1 toxic in sound text, 2 toxic in text of poor quality."""
     grade = F.when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1)).when(F.col("toxic") == 0, 0)
-    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.cast("int").alias("grade")), "doc_id")
+    return labels.select("doc_id", grade.cast("int").alias("grade"))
 
 
 def _fitted(spark: SparkSession, docs: DataFrame, tables_dir: str) -> SeverityModel:
-    return fit(graded(docs, spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")))
+    return fit(docs, graded(spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")))
 
 
 def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +167,10 @@ def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that aren't judged toxic, with all their columns."""
+    """The documents that aren't judged toxic, with all their columns.
+
+    A null or empty text has no toxic words and stays.
+    """
     model = _fitted(spark, docs, tables_dir)
     schema, text = docs.schema, docs.schema.names.index("text")
 

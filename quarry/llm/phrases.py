@@ -28,6 +28,7 @@ IS_WORD[[0x20, 0x09]] = False
 STRETCH = 1 << 20  # bytes looked at together; a longer piece is taken whole
 DEPTH = 5  # words of the longest phrase
 RANGE = 1 << 20  # suffixes sorted in one task
+HELD = 1 << 18  # suffixes in which repeats are counted before they are routed
 SAMPLE = 20_000  # texts, at most, whose suffixes place the ranges
 FILTER_BITS = 26  # frequent words are marked in a bitmap of so many bits, 8 MB
 
@@ -65,7 +66,8 @@ class Words:
 
     def suffixes(self, frequent: np.ndarray) -> np.ndarray:
         """Columns of DEPTH hashes, one row per frequent word that a frequent word follows; 0 after the end."""
-        known = np.unpackbits(frequent, bitorder="little")[self.hashes >> np.uint64(64 - FILTER_BITS)].astype(bool)
+        mark = self.hashes >> np.uint64(64 - FILTER_BITS)
+        known = (frequent[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         goes_on = self.goes_on & known & np.append(known[1:], False)
         at = np.flatnonzero(goes_on)
         rows = np.zeros((DEPTH, len(at)), np.uint64)
@@ -224,7 +226,7 @@ def count_phrases(docs: DataFrame, frequent: np.ndarray, n_words: int, least: in
             for words in stretches(batch):
                 held.append(words.suffixes(frequent))
                 size += held[-1].shape[1]
-                if size >= RANGE:
+                if size >= HELD:
                     yield packed(held)
                     held, size = [], 0
         if size:

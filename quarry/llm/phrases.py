@@ -25,10 +25,11 @@ IS_BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 IS_WORD = ~IS_BREAK
 IS_WORD[[0x20, 0x09]] = False
 
-STRETCH = 1 << 20  # bytes looked at together; a longer piece is taken whole
+STRETCH = 1 << 18  # bytes looked at together; a longer piece is taken whole
 DEPTH = 5  # words of the longest phrase
-RANGE = 1 << 20  # suffixes sorted in one task
+RANGE = 1 << 19  # suffixes sorted in one task
 HELD = 1 << 18  # suffixes in which repeats are counted before they are routed
+SPELT = 1 << 16  # distinct words counted before they are sent on
 SAMPLE = 20_000  # texts, at most, whose suffixes place the ranges
 FILTER_BITS = 26  # frequent words are marked in a bitmap of so many bits, 8 MB
 
@@ -106,9 +107,9 @@ def count_words(docs: DataFrame) -> DataFrame:
     """Occurrences of each word per language: (lang, key, word, n), lower-cased."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, spelt = [], {}
         for batch in batches:
             langs = {language_key(lang): named(lang) for lang in set(batch["lang"].to_pylist())}
-            found, spelt = [(np.empty(0, np.uint64), np.empty(0, np.int64))], {}
             for words in stretches(batch):
                 keys, at, n = np.unique(words.hashes, return_index=True, return_counts=True)
                 found.append((keys, n))
@@ -116,12 +117,19 @@ def count_words(docs: DataFrame) -> DataFrame:
                 for key, start, end, owner in zip(keys.tolist(), words.starts[at].tolist(), words.ends[at].tolist(), owners):
                     if key not in spelt:
                         spelt[key] = (langs[owner], raw[start:end].lower().decode())
-            keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
-            names = [spelt[key] for key in keys.tolist()]
-            columns = [pa.array([lang for lang, _ in names], pa.string()), pa.array(keys.view(np.int64)),
-                       pa.array([word for _, word in names], pa.string()), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "key", "word", "n"])
+                if len(spelt) >= SPELT:
+                    yield summed(found, spelt)
+                    found, spelt = [], {}
+        if found:
+            yield summed(found, spelt)
+
+    def summed(found: list[tuple], spelt: dict[int, tuple]) -> pa.RecordBatch:
+        keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+        names = [spelt[key] for key in keys.tolist()]
+        columns = [pa.array([lang for lang, _ in names], pa.string()), pa.array(keys.view(np.int64)),
+                   pa.array([word for _, word in names], pa.string()), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "key", "word", "n"])
 
     counts = docs.mapInArrow(counted, "lang string, key long, word string, n long")
     return counts.groupBy("lang", "key", "word").agg(F.sum("n").alias("n"))

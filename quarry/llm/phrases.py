@@ -1,7 +1,8 @@
 """Collocations: phrases whose words stand together far more often than chance.
 
 Every word with its successors is a suffix. Suffixes are routed by their leading
-words to ranges of about equal size; in each, a multikey three-way quicksort splits
+words, first by two, to drop those that begin or go on with a rare pair, then whole, to
+ranges of about equal size. In each range, a multikey three-way quicksort splits
 them word by word. The suffixes that agree in their first words form one partition,
 whose size is the phrase's count, and partitions that are too small are abandoned.
 """
@@ -27,7 +28,8 @@ IS_WORD[[0x20, 0x09]] = False
 
 STRETCH = 1 << 18  # bytes looked at together; a longer piece is taken whole
 DEPTH = 5  # words of the longest phrase
-RANGE = 1 << 19  # suffixes sorted in one task
+RANGE = 1 << 19  # words of text for each range, whose suffixes one task sorts
+MOST_RANGES = 1 << 16  # bounds the broadcast list of ranges to 2.6 MB; with more text, ranges grow
 HELD = 1 << 18  # suffixes in which repeats are counted before they are routed
 SPELT = 1 << 16  # distinct words counted before they are sent on
 SAMPLE = 20_000  # texts, at most, whose suffixes place the ranges
@@ -65,11 +67,17 @@ class Words:
         self.goes_on = np.zeros(len(piece), bool)  # the next word belongs to the same piece
         self.goes_on[:-1] = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
 
-    def suffixes(self, frequent: np.ndarray) -> np.ndarray:
-        """Columns of DEPTH hashes, one row per frequent word that a frequent word follows; 0 after the end."""
-        mark = self.hashes >> np.uint64(64 - FILTER_BITS)
-        known = (frequent[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        goes_on = self.goes_on & known & np.append(known[1:], False)
+    def frequent(self, words: np.ndarray) -> np.ndarray:
+        """Whether each word and the next one of its piece are both marked in ``words``."""
+        known = marked(words, self.hashes)
+        return self.goes_on & known & np.append(known[1:], False)
+
+    def pairs(self) -> np.ndarray:
+        return mix(self.hashes * np.uint64(3) + np.append(self.hashes[1:], np.uint64(0)))
+
+    def suffixes(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Columns of DEPTH hashes, one row per beginning of a frequent pair; 0 from the first rare pair on."""
+        goes_on = self.frequent(words) & marked(pairs, self.pairs())
         at = np.flatnonzero(goes_on)
         rows = np.zeros((DEPTH, len(at)), np.uint64)
         rows[0] = self.hashes[at]
@@ -80,6 +88,11 @@ class Words:
         return rows
 
 
+def marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    mark = keys >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def stretches(batch: pa.RecordBatch) -> Iterator[Words]:
     """The words of a batch of (lang, text), in stretches that end between texts or pieces."""
     langs = batch["lang"].to_pylist()
@@ -135,32 +148,67 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "key", "word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(words: DataFrame) -> np.ndarray:
-    """A bitmap that marks the words of a table by the first FILTER_BITS bits of their keys.
+def marks(keys: DataFrame) -> np.ndarray:
+    """A bitmap that marks every ``key`` of a table by its first FILTER_BITS bits.
 
-    It never misses one of them. A rare word may share a mark, which costs time but changes no count.
+    It never misses one of them. Others may share a mark, which costs time but changes no count.
     """
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    pages = words.groupBy((bit / 32768).cast("int").alias("page")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits"))
+    pages = keys.groupBy((bit / 32768).cast("int").alias("page")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits"))
     bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     for row in pages.toLocalIterator():
         bitmap[row.page * 4096 : (row.page + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
     return bitmap
 
 
+def frequent_pairs(docs: DataFrame, words: np.ndarray, n_words: int, least: int) -> DataFrame:
+    """Keys of all pairs of frequent words that occur ``least`` times or more, and of few others.
+
+    Pairs are told apart by 32 bits of their hashes, so that rare ones are abandoned
+    at small cost before any suffix is sent.
+    """
+    parts = n_words // (1 << 22) + 1
+    limits = (np.arange(1, parts, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts)
+
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for found in stretches(batch):
+                held.append((found.pairs()[found.frequent(words)] >> np.uint64(32)).astype(np.uint32))
+                size += len(held[-1])
+                if size >= 4 * HELD:
+                    yield packed(held)
+                    held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.stack(np.unique(np.concatenate(held), return_counts=True)).astype(np.uint32)
+        cut = np.split(rows, np.searchsorted(rows[0], limits), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([np.ascontiguousarray(c).tobytes() for c in cut])], ["part", "rows"])
+
+    def summed(part: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.frombuffer(r.as_buffer(), np.uint32).reshape(2, -1) for r in part["rows"]], axis=1)
+        pairs, place = np.unique(rows[0], return_inverse=True)
+        often = pairs[np.bincount(place, rows[1], len(pairs)) >= least]
+        return pa.table({"key": pa.array((often.astype(np.uint64) << np.uint64(32)).view(np.int64))})
+
+    return docs.mapInArrow(routed, "part int, rows binary").groupBy("part").applyInArrow(summed, "key long")
+
+
 def in_order(rows: np.ndarray) -> np.ndarray:
     return np.lexsort(rows[::-1])
 
 
-def range_starts(docs: DataFrame, frequent: np.ndarray, n_words: int) -> np.ndarray:
+def range_starts(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, n_words: int) -> np.ndarray:
     """The first suffix of every range but the first, from a sample; it decides on balance, not on results."""
-    ranges = max(-(-n_words // RANGE), 1)
+    ranges = min(n_words // RANGE + 1, MOST_RANGES)
     share = min(1.0, SAMPLE / max(docs.count(), 1))
-    step = max(1, int(share * n_words / (64 * ranges)))
+    step = max(1, int(share * n_words / (4 * MOST_RANGES)))
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [words.suffixes(frequent) for words in stretches(batch)]
+            rows = [found.suffixes(words, pairs) for found in stretches(batch)]
             if rows:
                 picked = np.ascontiguousarray(np.concatenate(rows, axis=1)[:, step // 2 :: step])
                 yield pa.RecordBatch.from_arrays([pa.array([picked.tobytes()])], ["rows"])
@@ -224,15 +272,19 @@ def edge_counts(rows: np.ndarray, weights: np.ndarray, edge: np.ndarray) -> Iter
             yield tuple(edge[: depth + 1].tolist()), int(weights[at].sum())
 
 
-def count_phrases(docs: DataFrame, frequent: np.ndarray, n_words: int, least: int) -> DataFrame:
-    """(phrase, n) of all phrases of 2 to DEPTH words that occur ``least`` times or more; words are given by key."""
-    starts = range_starts(docs, frequent, n_words)
+def count_phrases(docs: DataFrame, words: np.ndarray, n_words: int, least: int) -> DataFrame:
+    """(phrase, n) of all phrases of 2 to DEPTH words that occur ``least`` times or more; words are given by key.
+
+    ``words`` marks the frequent words.
+    """
+    pairs = marks(frequent_pairs(docs, words, n_words, least))
+    starts = range_starts(docs, words, pairs, n_words)
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for words in stretches(batch):
-                held.append(words.suffixes(frequent))
+            for found in stretches(batch):
+                held.append(found.suffixes(words, pairs))
                 size += held[-1].shape[1]
                 if size >= HELD:
                     yield packed(held)
@@ -282,7 +334,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, absorbed: i
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     words = words.where(F.col("n") >= least)
-    phrases = keep(count_phrases(docs, frequent_words(words), n_words, least), "phrases")
+    phrases = keep(count_phrases(docs, marks(words), n_words, least), "phrases")
     counts = phrases.union(words.select(F.array("key"), "n"))
 
     longer = phrases.select(F.explode(parts_of(F.col("phrase"))).alias("phrase"), "n").groupBy("phrase").agg(F.max("n").alias("longer"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.clean import clean_age, clean_flag, clean_key, parse_date
-from quarry.operators.util import side_by_side
+from quarry.operators.util import named, side_by_side
 
 ACCOUNT_COLUMNS = [
     "user_id", "name", "email", "age", "sign_up_date", "is_active",
@@ -32,7 +32,7 @@ def clean_users(records: DataFrame) -> DataFrame:
 
     The sign-up date comes from ``sign_up_date`` when the record's file has that
     column, else from ``signup_date``. Extra columns of ``records`` (file id,
-    line number, load order) are kept.
+    line number, load order, raw text, header and values) are kept.
     """
     if "header" in records.columns:
         date_src = F.when(F.array_contains("header", "sign_up_date"), F.col("sign_up_date")).otherwise(
@@ -40,7 +40,7 @@ def clean_users(records: DataFrame) -> DataFrame:
         )
     else:
         date_src = F.coalesce(F.col("sign_up_date"), F.col("signup_date"))
-    keep = [c for c in ("file_id", "line_no", "landed_at") if c in records.columns]
+    keep = [c for c in ("file_id", "line_no", "landed_at", "raw_line", "header", "values") if c in records.columns]
     return records.select(
         *keep,
         clean_key(F.col("user_id")).alias("user_id"),
@@ -108,7 +108,7 @@ def upsert_accounts(target: DataFrame, incoming: DataFrame, load_time=DEFAULT_LO
         elif c == "created_at":
             out.append(F.when(F.col("_old"), F.col(c)).otherwise(ts).alias(c))
         else:
-            out.append(F.col(c))
+            out.append(named(c))
     return merged.select(*out)
 
 

@@ -11,8 +11,10 @@ backfills and repairs from the long cell table.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +40,22 @@ COMPATIBILITY = ["none", "backward_compatible", "forward_compatible", "minor_bre
 CONTRACT_FIELDS = ["column_name", "position", "logical_type", "required", "is_key", "max_length", "min_value", "max_value"]
 
 
-def registry(spark: SparkSession, base: str) -> DataFrame:
-    """The registered contracts, one row per table, version and column."""
-    return read_table(spark, base, "schema_registry").dropDuplicates(["table_name", "version", "column_name"])
+def version_table(spark: SparkSession, root: str) -> AppendTable:
+    """The contract versions that jobs registered below ``root``."""
+    return AppendTable(spark, root, "schema_versions", ["table_name", "version", "column_name"])
+
+
+def migration_table(spark: SparkSession, root: str) -> AppendTable:
+    return AppendTable(spark, root, "schema_migrations", ["version"])
+
+
+def registry(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """The registered contracts, one row per table, version and column, with those stored below ``store_root``."""
+    known = read_table(spark, base, "schema_registry")
+    stored = version_table(spark, store_root).read() if store_root else None
+    if stored is not None:
+        known = known.unionByName(stored, allowMissingColumns=True)
+    return known.dropDuplicates(["table_name", "version", "column_name"])
 
 
 def current_contract(reg: DataFrame, table: str = "users") -> tuple[int, list[dict]]:
@@ -115,7 +130,7 @@ def file_schema_drift_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("kind").isin("column_added", "column_removed")).alias("changes"),
         F.count_if(F.col("kind").isin("required_column_missing", "type_mismatch")).alias("issues"),
     )
-    return inbox.user_file_sizes.select("file_id").join(per, "file_id", "left").select(
+    return inbox.user_files.select("file_id").join(per, "file_id", "left").select(
         "file_id", F.coalesce(F.col("changes"), F.lit(0)).cast("long").alias("changes"),
         F.coalesce(F.col("issues"), F.lit(0)).cast("long").alias("issues"),
     ).select("file_id", "changes", "issues", (F.col("issues") == 0).alias("compatible"),
@@ -136,10 +151,10 @@ def added_columns(cols: DataFrame, contract: list[dict]) -> DataFrame:
                         F.col("f.file_id").alias("first_file_id"), F.row_number().over(order).alias("rank"))
 
 
-def next_version(spark: SparkSession, base: str, table: str = "users",
-                 inbox: Inbox | None = None) -> tuple[int, list[dict], DataFrame]:
+def next_version(spark: SparkSession, base: str, table: str = "users", inbox: Inbox | None = None,
+                 store_root: str | None = None) -> tuple[int, list[dict], DataFrame]:
     """The next contract version: the current columns unchanged, then every added column."""
-    reg = registry(spark, base)
+    reg = registry(spark, base, store_root)
     version, contract = current_contract(reg, table)
     adds = added_columns(file_columns(spark, base, inbox), contract)
     top = max(c["position"] for c in contract)
@@ -162,26 +177,52 @@ def schema_versions(spark: SparkSession, base: str, store_root: str | None = Non
     The widened account table is committed first; the version is appended to
     the registry table only after that commit.
     """
-    version, contract, nxt = next_version(spark, base, inbox=inbox)
+    version, contract, nxt = next_version(spark, base, inbox=inbox, store_root=store_root)
     added = nxt.where(F.col("version") == version + 1).where(~F.col("column_name").isin([c["column_name"] for c in contract]))
     if added.limit(1).count() == 0:
         return nxt.limit(0)
     root = store_root or new_run_root(spark, "schema")
     _migrate(spark, base, nxt, root)
-    AppendTable(spark, root, "schema_versions", ["table_name", "version", "column_name"]).append(
-        nxt.withColumn("registered_at", F.current_timestamp()))
+    version_table(spark, root).append(nxt.withColumn("registered_at", F.current_timestamp()))
     return nxt
 
 
+# Column metadata that keeps the name under which files write an added column.
+WRITTEN_NAME = "written_name"
+
+
+def written_names(table: DataFrame) -> dict[str, str]:
+    """The table's column for each name as files write it."""
+    return {f.metadata.get(WRITTEN_NAME, f.name): f.name for f in table.schema.fields}
+
+
+def widen(table: DataFrame, added: list[tuple[str, Column]]) -> DataFrame:
+    """Append columns that the table lacks, as (written name, value) pairs.
+
+    Table columns can't differ in case alone, so such a column is stored with a number
+    behind its name; its written name stays in the column's metadata.
+    """
+    known, taken = written_names(table), {c.lower() for c in table.columns}
+    columns = []
+    for name, value in added:
+        if name in known:
+            continue
+        stored, number = name, 2
+        while stored.lower() in taken:
+            stored, number = f"{name}_{number}", number + 1
+        taken.add(stored.lower())
+        columns.append(value.alias(stored, metadata={WRITTEN_NAME: name}))
+    return table.select("*", *columns)
+
+
 def _migrate(spark: SparkSession, base: str, contract: DataFrame, root: str) -> tuple[DataFrame, list[dict]]:
     """Widen the account table with the contract's columns it lacks; commit it as a snapshot."""
     accounts = SnapshotTable(spark, root, "user_accounts")
     target = accounts.read(read_table(spark, base, "user_accounts"))
-    have = set(target.columns)
-    adds = [r.asDict() for r in contract.orderBy("position").collect() if r.column_name not in have]
-    widened = target.select(
-        "*", *[F.lit(None).cast(STORAGE_TYPES.get(a["logical_type"], "string")).alias(a["column_name"]) for a in adds]
-    )
+    known = written_names(target)
+    adds = [r.asDict() for r in contract.orderBy("position").collect() if r.column_name not in known]
+    empty = [(a["column_name"], F.lit(None).cast(STORAGE_TYPES.get(a["logical_type"], "string"))) for a in adds]
+    widened = widen(target, empty)
     if adds:
         accounts.commit(widened)
     return widened, adds
@@ -189,31 +230,40 @@ def _migrate(spark: SparkSession, base: str, contract: DataFrame, root: str) ->
 
 def migrate_table(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
     """Columns of the widened account table: existing ones in order, then the added ones."""
-    version, contract, nxt = next_version(spark, base)
+    version, contract, nxt = next_version(spark, base, store_root=store_root)
     root = store_root or new_run_root(spark, "migrate")
     widened, adds = _migrate(spark, base, nxt, root)
-    added = {a["column_name"] for a in adds}
+    stored = written_names(widened)
+    added = {stored[a["column_name"]] for a in adds}
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.name in added) for i, f in enumerate(widened.schema.fields)]
     return literal_rows(spark, rows, "position int, column_name string, data_type string, added boolean")
 
 
-def migration_log(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
-    """One log row per new version: description, time, added columns and the undo statements."""
-    version, contract, nxt = next_version(spark, base)
-    known = [c["column_name"] for c in contract]
-    adds = nxt.where(~F.col("column_name").isin(known)).agg(
+def migrations(versions: DataFrame, known: DataFrame) -> DataFrame:
+    """Log rows of new versions: what each adds to the one before it, and the statements that undo it.
+
+    ``versions`` holds the columns of the new versions, ``known`` those of all earlier ones.
+    """
+    every = known.select("table_name", "version", "column_name").union(versions.select("table_name", "version", "column_name"))
+    before = every.select("table_name", (F.col("version") + 1).alias("version"), "column_name")
+    adds = versions.join(before, ["table_name", "version", "column_name"], "left_anti").groupBy("version").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name"))), lambda x: x["column_name"]).alias("cols")
-    ).where(F.size("cols") > 0)
-    log = adds.select(
-        F.lit(version + 1).cast("int").alias("version"),
+    )
+    return adds.select(
+        F.col("version").cast("int"),
         F.format_string("Auto-evolution: %d changes", F.size("cols")).alias("description"),
         F.current_timestamp().alias("applied_at"),
         F.col("cols").alias("added_columns"),
         F.transform(F.reverse("cols"), lambda c: F.concat(F.lit("ALTER TABLE users DROP COLUMN "), c)).alias("rollback_sql"),
     )
+
+
+def migration_log(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """One log row per new version: description, time, added columns and the undo statements."""
+    version, _, nxt = next_version(spark, base, store_root=store_root)
     root = store_root or new_run_root(spark, "migrations")
-    table = AppendTable(spark, root, "schema_migrations", ["version"])
-    table.append(log)
+    table = migration_table(spark, root)
+    table.append(migrations(nxt, registry(spark, base, store_root).where(F.col("table_name") == "users")))
     return table.read()
 
 
@@ -357,69 +407,119 @@ def repair_types(spark: SparkSession, base: str) -> DataFrame:
                         repaired.alias("repaired_value"))
 
 
-def evolve_schema(spark: SparkSession, base: str, as_of=AS_OF, store_root: str | None = None) -> DataFrame:
-    """Per user file in landing order, against the contract current when it arrives: the
-    backfills, repairs, added columns and issues, with the version each file registers."""
-    reg = registry(spark, base)
-    version, contract = current_contract(reg)
-    inbox = Inbox.load(spark, base)
-    cols = file_columns(spark, base, inbox)
-    adds = added_columns(cols, contract)
-    # A column belongs to the contract for every file after the one that first added it.
-    first = adds.select("column_name", "first_file_id", "logical_type")
-    files = cols.select("file_id", "landed_at").distinct()
-    # Files are ordered by (landed_at, file_id); comparing these pairs needs no global sort.
-    files = files.withColumn("_seq", F.struct("landed_at", "file_id"))
-    first = first.join(files.select(F.col("file_id").alias("first_file_id"), F.col("_seq").alias("first_seq")), "first_file_id")
-
-    c = cols.join(files.select("file_id", "_seq"), "file_id").join(
-        first.select("column_name", "first_seq", F.col("logical_type").alias("added_type")), "column_name", "left"
+class Evolution(NamedTuple):
+    """What evolving the users contract over all files did, and the records as the contract wants them."""
+
+    report: DataFrame
+    records: DataFrame
+
+
+def _new_versions(current: DataFrame, version: int, adds: DataFrame) -> DataFrame:
+    """The columns of every new version: those of the current one and all that were added up to it.
+
+    ``adds`` has the added columns with the version that each first belongs to.
+    """
+    last = adds.agg(F.max("new_version").alias("last"))
+    numbers = last.select(F.explode(F.sequence(F.lit(version + 1), F.col("last"))).alias("version"), F.lit(1).alias("one"))
+    kept = current.select("table_name", *CONTRACT_FIELDS, F.lit(1).alias("one")).join(numbers, "one").drop("one")
+    top = current.agg(F.max("position").alias("top"), F.first("table_name").alias("table_name"))
+    new = adds.withColumn("one", F.lit(1)).join(numbers, "one").where(F.col("version") >= F.col("new_version"))
+    new = new.join(top.withColumn("one", F.lit(1)), "one").select(
+        "table_name", "version", "column_name", (F.col("top") + F.col("rank")).cast("int").alias("position"), "logical_type",
+        F.lit(False).alias("required"), F.lit(False).alias("is_key"),
     )
-    base_types = {x["column_name"]: x for x in contract}
-    in_base = F.col("column_name").isin(list(base_types))
-    contract_type = F.coalesce(
-        F.element_at(F.create_map(*[y for k, x in base_types.items() for y in (F.lit(k), F.lit(x["logical_type"]))]), F.col("column_name")),
-        F.when(F.col("first_seq") < F.col("_seq"), F.col("added_type")),
+    return kept.unionByName(new, allowMissingColumns=True).withColumn("registered_at", F.current_timestamp())
+
+
+def evolved_records(inbox: Inbox, report: DataFrame, cols: DataFrame, as_of=AS_OF) -> DataFrame:
+    """User records with their file's repairs and backfills applied: (file_id, line_no, cells).
+
+    ``cells`` is an array of (column_name, value) in header order, then the filled columns.
+    """
+    repairs = report.where(F.col("action") == "repair").select("file_id", "column_name", F.col("detail").alias("repair"))
+    columns = cols.join(repairs, ["file_id", "column_name"], "left").groupBy("file_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", "column_name", "repair"))).alias("columns")
     )
-    actions = c.select(
-        "file_id", "column_name", "data_type", contract_type.alias("contract_type"),
-        (~in_base & (F.col("first_seq") == F.col("_seq"))).alias("is_add"),
+    fills = report.where(F.col("action") == "backfill").groupBy("file_id").agg(F.array_sort(F.collect_list("column_name")).alias("fills"))
+    plans = columns.join(fills, "file_id", "left")
+    records = join_small(inbox.user_records.select("file_id", "line_no", "values"), plans, "file_id", rows_bound=inbox.file_count)
+
+    def cell(column: Column) -> Column:
+        value, repair = F.get("values", column["position"] - 1), column["repair"]
+        mended = (
+            F.when(repair == "integer", repair_integer(value).cast("string"))
+            .when(repair == "boolean", repair_boolean(value).cast("string"))
+            .when(repair == "date", F.date_format(parse_date(value), "yyyy-MM-dd"))
+            .otherwise(value)
+        )
+        return F.struct(column["column_name"].alias("column_name"), mended.alias("value"))
+
+    defaults = F.create_map(*[F.lit(x) for pair in {**DEFAULT_FILLS, "sign_up_date": as_of.isoformat()}.items() for x in pair])
+    filled = F.transform(
+        F.coalesce("fills", F.array().cast("array<string>")),
+        lambda c: F.struct(c.alias("column_name"), F.element_at(defaults, c).alias("value")),
     )
-    add_rows = actions.where("is_add").select("file_id", F.lit("add_column").alias("action"), "column_name",
-                                              F.lit("column_added").alias("detail"))
-    mismatch = actions.where(F.col("contract_type").isNotNull() & (F.col("data_type") != F.col("contract_type")))
-    issue_mm = mismatch.select("file_id", F.lit("issue").alias("action"), "column_name", F.lit("type_mismatch").alias("detail"))
-    repair = mismatch.where((F.col("data_type") == "string") & F.col("contract_type").isin("integer", "boolean", "date")).select(
-        "file_id", F.lit("repair").alias("action"), "column_name", F.col("contract_type").alias("detail"))
-    # Missing contract columns per file: base columns, and columns added by earlier files.
-    names = cols.groupBy("file_id").agg(F.collect_set("column_name").alias("names")).join(files, "file_id")
-    missing = []
-    for name, x in base_types.items():
-        lacks = names.where(~F.array_contains("names", F.lit(name)))
-        if x["required"]:
-            missing.append(lacks.select("file_id", F.lit("issue").alias("action"), F.lit(name).alias("column_name"),
-                                        F.lit("required_column_missing").alias("detail")))
-            missing.append(lacks.select("file_id", F.lit("backfill").alias("action"), F.lit(name).alias("column_name"),
-                                        F.lit(x["logical_type"]).alias("detail")))
-        else:
-            missing.append(lacks.select("file_id", F.lit("issue").alias("action"), F.lit(name).alias("column_name"),
-                                        F.lit("column_removed").alias("detail")))
-    # Columns added by earlier files are optional contract columns for later ones;
-    # they are few (bounded by the contract's width), so they are planned one by one.
-    for row in first.select("column_name", "first_seq").collect():
-        after = (F.col("_seq.landed_at") > F.lit(row.first_seq.landed_at)) | (
-            (F.col("_seq.landed_at") == F.lit(row.first_seq.landed_at)) & (F.col("_seq.file_id") > row.first_seq.file_id))
-        later = names.where(after & ~F.array_contains("names", F.lit(row.column_name)))
-        missing.append(later.select("file_id", F.lit("issue").alias("action"), F.lit(row.column_name).alias("column_name"),
-                                    F.lit("column_removed").alias("detail")))
-    report = add_rows
-    for p in [issue_mm, repair, *missing]:
-        report = report.unionByName(p)
-    # Files that add columns are few (at most one per added column), so they are numbered in one window.
-    adders = add_rows.select("file_id").distinct().join(files, "file_id").withColumn(
-        "new_version", (F.lit(version) + F.row_number().over(Window.orderBy("landed_at", "file_id"))).cast("int")
-    ).select("file_id", "new_version")
-    return report.join(adders, "file_id", "left").select("file_id", "action", "column_name", "detail", "new_version")
+    return records.select("file_id", "line_no", F.concat(F.transform("columns", cell), filled).alias("cells"))
+
+
+def evolve(spark: SparkSession, base: str, as_of=AS_OF, store_root: str | None = None) -> Evolution:
+    """Take every user file, in landing order, through the contract that is current when it arrives.
+
+    Columns that a file adds widen the account table and give the next contract version, one per
+    such file; later files know them. Versions are registered, and their migrations logged, after the
+    widened table is committed. Files that were evolved below the same ``store_root`` add nothing again.
+    """
+    root = store_root or new_run_root(spark, "evolve")
+    reg = registry(spark, base, root)
+    version, contract = current_contract(reg)
+    inbox = Inbox.load(spark, base)
+    cols = file_columns(spark, base, inbox).withColumn("seq", F.struct("landed_at", "file_id"))
+    adds = added_columns(cols, contract).withColumnRenamed("first_file_id", "file_id")
+    # At most one row per added column, so the files that add some are numbered in one window.
+    adders = adds.join(cols.select("file_id", "seq").distinct(), "file_id")
+    adders = adders.withColumn("new_version", (F.lit(version) + F.dense_rank().over(Window.orderBy("seq"))).cast("int"))
+
+    known = literal_rows(spark, [(c["column_name"], c["logical_type"]) for c in contract], "column_name string, known_type string")
+    first = adders.select("column_name", F.col("logical_type").alias("added_type"), F.col("seq").alias("first_seq"))
+    c = cols.join(known, "column_name", "left").join(first, "column_name", "left")
+    contract_type = F.coalesce("known_type", F.when(F.col("first_seq") < F.col("seq"), F.col("added_type")))
+    differs = contract_type.isNotNull() & (F.col("data_type") != contract_type)
+    repairable = differs & (F.col("data_type") == "string") & contract_type.isin("integer", "boolean", "date")
+
+    def action(when: Column, name: str, detail: Column) -> Column:
+        return F.when(when, F.struct(F.lit(name).alias("action"), F.col("column_name"), detail.alias("detail")))
+
+    found = F.array_compact(F.array(
+        action(F.col("first_seq") == F.col("seq"), "add_column", F.lit("column_added")),
+        action(differs, "issue", F.lit("type_mismatch")),
+        action(repairable, "repair", contract_type),
+    ))
+    present = c.select("file_id", F.inline(found))
+    required = F.array(*[F.struct(F.lit(x["column_name"]).alias("column_name"), F.lit(x["logical_type"]).alias("type")) for x in contract if x["required"]])
+    names = cols.groupBy("file_id").agg(F.collect_set("column_name").alias("names"))
+    lacking = names.select("file_id", F.inline(F.filter(required, lambda r: ~F.array_contains("names", r["column_name"]))))
+    missing = lacking.select("file_id", F.inline(F.array(
+        F.struct(F.lit("issue").alias("action"), "column_name", F.lit("required_column_missing").alias("detail")),
+        F.struct(F.lit("backfill").alias("action"), "column_name", F.col("type").alias("detail")),
+    )))
+    report = present.unionByName(missing).join(adders.select("file_id", "new_version").distinct(), "file_id", "left")
+    path = f"{root}/evolution_reports/{uuid.uuid4().hex}"
+    report.select("file_id", "action", "column_name", "detail", "new_version").write.parquet(path)
+    report = spark.read.parquet(path)
+
+    current = reg.where((F.col("table_name") == "users") & (F.col("version") == version))
+    if report.where("new_version is not null").limit(1).count():
+        versions = _new_versions(current, version, adders)
+        newest = versions.where(F.col("version") == versions.agg(F.max("version")).first()[0])
+        _migrate(spark, base, newest, root)
+        migration_table(spark, root).append(migrations(versions, current))
+        version_table(spark, root).append(versions)
+    return Evolution(report, evolved_records(inbox, report, cols, as_of))
+
+
+def evolve_schema(spark: SparkSession, base: str, as_of=AS_OF, store_root: str | None = None) -> DataFrame:
+    """Per user file, what evolving the contract did: backfills, repairs, added columns and issues."""
+    return evolve(spark, base, as_of, store_root).report
 
 
 def catalog_schema(spark: SparkSession, base: str, tables: list[str] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,11 @@ def side_by_side(*one_row: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.join(b, "_one"), keyed).drop("_one")
 
 
+def named(name: str) -> Column:
+    """A column by its exact name, whatever characters the name holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def pct(part, whole):
     """100 * part / whole as a double, null when whole is 0."""
     return F.try_divide(F.lit(100.0) * part, whole).cast("double")

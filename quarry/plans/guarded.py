@@ -116,9 +116,8 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
 
     archived = f.where(F.col("failed_stage").isNull()).select("file_id")
     arch_recs = join_small(recs, archived, "file_id", "left_semi", rows_bound=inbox.file_count)
-    cleaned = clean_users(arch_recs.select("file_id", "line_no", "landed_at", "header", *USER_COLUMNS))
+    cleaned = clean_users(arch_recs.select("file_id", "line_no", "landed_at", "header", "raw_line", *USER_COLUMNS))
     checked = table_contract(cleaned, contract_rows(read_table(spark, base, "schema_registry"), "users", 1))
-    checked = checked.join(arch_recs.select("file_id", "line_no", "raw_line"), ["file_id", "line_no"])
     checked_path = f"{root}/_staging/checked-{uuid.uuid4().hex}"
     checked.write.mode("errorifexists").parquet(checked_path)
     checked = spark.read.parquet(checked_path)

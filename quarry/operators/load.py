@@ -40,7 +40,7 @@ def clean_users(records: DataFrame) -> DataFrame:
         )
     else:
         date_src = F.coalesce(F.col("sign_up_date"), F.col("signup_date"))
-    keep = [c for c in ("file_id", "line_no", "landed_at", "raw_line", "header", "values") if c in records.columns]
+    keep = [c for c in ("file_id", "line_no", "landed_at", "raw_line", "first_line", "header", "values") if c in records.columns]
     return records.select(
         *keep,
         clean_key(F.col("user_id")).alias("user_id"),

@@ -57,22 +57,25 @@ class GuardedRun:
 
 
 def _records(inbox: Inbox) -> DataFrame:
-    """Wide records of every readable CSV and JSON file, with each file's column names."""
+    """Wide records of every readable CSV and JSON file, with each file's column names.
+
+    CSV records carry their text, JSON records the line they start on.
+    """
     csv = inbox.csv_records.select(
-        "file_id", "line_no", "header", "landed_at", "raw_line",
+        "file_id", "line_no", "header", "landed_at", "raw_line", F.lit(None).cast("int").alias("first_line"),
         *[field_at(F.col("fields"), F.col("header"), c).alias(c) for c in USER_COLUMNS],
     )
-    js = inbox.json_user_records
     landed = inbox.dispatch.select("file_id", "landed_at")
-    js = join_small(js, landed, "file_id", rows_bound=inbox.file_count)
-    line_text = inbox.lines.where(F.col("format") == "json").select(
-        "file_id", F.col("line_no").alias("src_line"), F.col("raw_line"))
-    js = js.join(line_text, ["file_id", "src_line"], "left")
-    js = js.select(
-        "file_id", F.coalesce(F.col("src_line"), (F.col("record_index") + 1).cast("int")).alias("line_no"),
-        "header", "landed_at", "raw_line", *USER_COLUMNS,
-    )
-    return csv.unionByName(js)
+    js = join_small(inbox.json_user_records, landed, "file_id", rows_bound=inbox.file_count)
+    return csv.unionByName(js.drop("record_index"), allowMissingColumns=True)
+
+
+def _with_text(rejected: DataFrame, inbox: Inbox) -> DataFrame:
+    """Rejected rows with their line's text; for JSON records it is read only now."""
+    is_json = F.col("first_line").isNotNull()
+    texts = inbox.raw_lines.select("file_id", F.col("line_no").alias("first_line"), F.col("line").alias("raw_line"))
+    js = rejected.where(is_json).drop("raw_line").join(texts, ["file_id", "first_line"], "left")
+    return rejected.where(~is_json).unionByName(js)
 
 
 def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None = None,
@@ -116,7 +119,7 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
 
     archived = f.where(F.col("failed_stage").isNull()).select("file_id")
     arch_recs = join_small(recs, archived, "file_id", "left_semi", rows_bound=inbox.file_count)
-    cleaned = clean_users(arch_recs.select("file_id", "line_no", "landed_at", "header", "raw_line", *USER_COLUMNS))
+    cleaned = clean_users(arch_recs.select("file_id", "line_no", "landed_at", "header", "raw_line", "first_line", *USER_COLUMNS))
     checked = table_contract(cleaned, contract_rows(read_table(spark, base, "schema_registry"), "users", 1))
     checked_path = f"{root}/_staging/checked-{uuid.uuid4().hex}"
     checked.write.mode("errorifexists").parquet(checked_path)
@@ -144,6 +147,9 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
     table = accounts.read(read_table(spark, base, "user_accounts"))
     seconds = time.monotonic() - started
     stamp = F.lit(run_time).cast("timestamp")
+    # Files are loaded together; each accounts for the run's time by its share of the bytes.
+    total_bytes = files.agg(F.coalesce(F.sum("size_bytes"), F.lit(0))).first()[0]
+    duration = F.coalesce(F.try_divide(F.col("size_bytes") * float(seconds), F.lit(total_bytes)), F.lit(0.0))
 
     dead_files = files.where(F.col("outcome") == "quarantined").select(
         "file_id", F.lit(None).cast("int").alias("line_no"), F.col("path").alias("original_file"),
@@ -152,7 +158,7 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
         F.lit(0).alias("retry_count"), F.lit(None).cast("string").alias("raw_line"), stamp.alias("quarantined_at"),
     )
     info = files.select("file_id", "path", "size_bytes")
-    dead_rows = checked.where(~F.col("accepted")).join(info, "file_id").select(
+    dead_rows = _with_text(checked.where(~F.col("accepted")), inbox).join(info, "file_id").select(
         "file_id", F.col("line_no").cast("int"), F.col("path").alias("original_file"), F.col("size_bytes").alias("file_size"),
         F.lit("load").alias("error_stage"), F.col("reason").alias("error_type"),
         F.concat(F.lit("row rejected: "), F.col("reason")).alias("error_message"),
@@ -163,7 +169,7 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
 
     manifest_rows = files.where(F.col("outcome") == "archived").select(
         "file_id", stamp.alias("processed_at"), F.col("rows_loaded").alias("rows_processed"),
-        F.lit(float(seconds)).alias("execution_time"), F.lit(PIPELINE_VERSION).alias("pipeline_version"),
+        duration.alias("execution_time"), F.lit(PIPELINE_VERSION).alias("pipeline_version"),
     )
     new_manifest = manifest_table.append(manifest_rows)
 
@@ -171,11 +177,11 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
     runs = files.select(
         F.xxhash64(F.lit(PIPELINE_NAME), "file_id").alias("run_id"), F.lit(PIPELINE_NAME).alias("pipeline"),
         F.concat(F.lit(PIPELINE_NAME + "_"), F.col("file_id").cast("string")).alias("pipeline_id"),
-        stamp.alias("start_time"), (stamp + F.make_interval(secs=F.lit(float(seconds)))).alias("end_time"),
+        stamp.alias("start_time"), (stamp + F.make_interval(secs=duration)).alias("end_time"),
         F.when(ok, "success").otherwise("failed").alias("status"),
         F.coalesce(F.col("failed_stage"), F.lit("completed")).alias("stage"), F.lit("batch").alias("processing_mode"),
-        F.coalesce(F.col("rows_loaded"), F.lit(0)).alias("rows_processed"), F.lit(float(seconds)).alias("duration_seconds"),
-        F.when(F.lit(seconds) > 0, F.col("rows_loaded") / F.lit(float(seconds))).alias("throughput"),
+        F.coalesce(F.col("rows_loaded"), F.lit(0)).alias("rows_processed"), duration.alias("duration_seconds"),
+        F.try_divide(F.col("rows_loaded"), duration).alias("throughput"),
         F.lit(None).cast("double").alias("data_quality_score"),
         F.when(ok, 0).otherwise(1).cast("int").alias("error_count"), F.to_date(stamp).alias("run_date"),
     ).select(*RUN_COLUMNS)

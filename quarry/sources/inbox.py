@@ -1,15 +1,11 @@
 """Landed files: reader dispatch, CSV and JSON parsing, and the user-record frames.
 
 A landed file is stored as its text lines (``inbox_lines``) next to one row of
-metadata (``inbox_files``). Parsing is line-local and runs in the JVM: CSV lines
-are split on commas outside quotes by one regular expression, JSON lines are
-parsed into ``VARIANT`` values. Per-file verdicts come from one aggregation over
-the lines, so a file with millions of lines is checked by many tasks with
-partial aggregation rather than assembled in one place.
-
-JSON files are read in the two layouts the exporters write: a record array
-with one object per line (``[``, ``{...},`` lines, ``]``), or a document on a
-single line (an array of objects, or ``{column: {row_index: value}}``).
+metadata (``inbox_files``). Parsing runs in the JVM: CSV lines are split on commas
+outside quotes by one regular expression, JSON documents are read value by value
+(see ``jsondocs``). Per-file verdicts come from aggregations over the lines, so a
+file with millions of lines is checked by many tasks with partial aggregation
+rather than assembled in one place.
 """
 
 from __future__ import annotations
@@ -27,10 +23,9 @@ from quarry.functions.text import (
     null_if_token,
     quote_count,
     split_csv,
-    strip_ws,
     suffix_of,
 )
-from quarry.operators.ranking import position_within
+from quarry.sources.jsondocs import JsonDocuments, cell_of
 from quarry.sources.store import shared_root
 from quarry.sources.tables import join_small, literal_rows, read_table
 
@@ -41,28 +36,6 @@ USER_COLUMNS = [
 ]
 
 
-# A bare non-finite number in JSON text (outside strings) and the marker it is carried with.
-NON_FINITE_RE = r"([:\[,]\s*)(-?(?:NaN|Infinity))(?=\s*[,}\]])"
-NON_FINITE_MARK = "\ue000"
-
-
-def _json_type(schema, text):
-    return (
-        F.when((schema == "STRING") & text.startswith(NON_FINITE_MARK), "number")
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "VOID", "null")
-        .otherwise("number")
-    )
-
-
-def _objects_only(arr):
-    """True when every element of an array of variants is a JSON object."""
-    return F.forall(arr, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
-
-
 class Inbox:
     """Derived frames over one landing zone's ``inbox_files`` and ``inbox_lines``.
 
@@ -119,67 +92,27 @@ class Inbox:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Every line of a CSV (any case of the suffix) or JSON file, parsed once and kept.
+        """Every line of a CSV file (any case of the suffix), parsed once and kept.
 
-        Byte order mark and carriage return are removed; CSV lines carry their
-        unquoted fields and quote count, JSON lines their parsed value and their
-        role in the layout. This is the only pass over ``inbox_lines``: all
-        verdicts, scans and record frames read the kept result.
+        Byte order mark and carriage return are removed; lines carry their unquoted
+        fields and quote count. Verdicts, scans and record frames read the kept result.
         """
-        fmt = self.dispatch.select("file_id", "format", F.lower(F.col("suffix")).alias("lsuffix")).where(
-            (F.col("lsuffix") == "csv") | (F.col("format") == "json"))
+        csv = self.dispatch.select("file_id", "format", F.lower(F.col("suffix")).alias("lsuffix")).where(F.col("lsuffix") == "csv")
         base = self.raw_lines.select(
-            "file_id", "line_no", normalise_line(F.col("line"), F.col("line_no")).alias("line"),
-            F.col("line").alias("raw_line"),
-        )
-        ln = join_small(base, fmt, "file_id", rows_bound=self.file_count).withColumn("blank", is_blank(F.col("line")))
-        csvish = F.col("lsuffix") == "csv"
-        is_json = (F.col("format") == "json") & ~F.col("blank")
-        t = strip_ws(F.col("line"))
-        # Exporters write bare NaN and Infinity, which strict JSON lacks; they are
-        # carried as marked strings and reported as numbers.
-        body = F.regexp_replace(F.regexp_replace(t, ",$", ""), NON_FINITE_RE, '$1"' + NON_FINITE_MARK + '$2"')
-        ln = ln.select(
-            "file_id", "line_no", "line", "raw_line", "format", "lsuffix", "blank",
-            F.when(csvish, split_csv(F.col("line"))).alias("fields"),
-            F.when(csvish, quote_count(F.col("line"))).alias("quotes"),
-            F.when(is_json, t).alias("_t"),
-            F.when(is_json, t.endswith(",")).alias("comma"),
-            F.when(is_json, body).alias("_body"),
-        )
-        ln = ln.withColumn("v", F.when(F.col("_body").isNotNull(), F.expr("try_parse_json(_body)")))
-        schema = F.schema_of_variant("v")
-        kind = (
-            F.when(F.col("_t") == "[", "open")
-            .when(F.col("_t") == "]", "close")
-            .when(schema.startswith("OBJECT") & F.col("_t").startswith("{"), "object")
-            .otherwise("other")
+            "file_id", "line_no", normalise_line(F.col("line"), F.col("line_no")).alias("line"), F.col("line").alias("raw_line"),
         )
-        rec_map = F.expr("try_variant_get(v, '$', 'map<string,variant>')")
-        rec_arr = F.expr("try_variant_get(v, '$', 'array<variant>')")
-        doc_array = ~F.col("comma") & schema.startswith("ARRAY") & _objects_only(rec_arr)
-        doc_object = ~F.col("comma") & schema.startswith("OBJECT") & _objects_only(F.map_values(rec_map))
-        inner_keys = F.flatten(
-            F.transform(F.map_values(rec_map), lambda x: F.map_keys(F.try_variant_get(x, "$", "map<string,variant>")))
-        )
-        # Data lines of CSV files are kept as fields and raw text only; the
-        # normalised text is kept where it is read again (headers, JSON lines).
-        keep_text = (F.col("line_no") == 1) | (F.col("format") == "json")
-        out = ln.select(
-            "file_id", "line_no", F.when(keep_text, F.col("line")).alias("line"), "raw_line", "format", "lsuffix",
-            "blank", "fields", "quotes", "v", "comma",
-            F.when(F.col("_t").isNotNull(), kind).alias("kind"),
-            F.when(doc_array, "array").when(doc_object, "object").alias("doc_layout"),
-            F.when(doc_array, F.size(rec_arr)).when(doc_object, F.size(F.array_distinct(inner_keys))).alias("doc_records"),
-        )
-        return self._keep(out)
+        # The text itself is kept only where it is read again: in headers.
+        return self._keep(join_small(base, csv, "file_id", rows_bound=self.file_count).select(
+            "file_id", "line_no", F.when(F.col("line_no") == 1, F.col("line")).alias("line"), "raw_line", "format", "lsuffix",
+            is_blank(F.col("line")).alias("blank"), split_csv(F.col("line")).alias("fields"), quote_count(F.col("line")).alias("quotes"),
+        ))
 
     @cached_property
-    def _json_lines(self) -> DataFrame:
-        """Non-blank JSON lines with their parsed value and the layout role of each line."""
-        return self.lines.where((F.col("format") == "json") & ~F.col("blank")).select(
-            "file_id", "line_no", "line", "v", "comma", "kind", "doc_layout", "doc_records"
-        )
+    def json_documents(self) -> JsonDocuments:
+        """The values of all JSON files."""
+        files = self.dispatch.where(F.col("format") == "json").select("file_id")
+        lines = join_small(self.raw_lines, files, "file_id", rows_bound=self.file_count)
+        return JsonDocuments(lines.select("file_id", "line_no", normalise_line(F.col("line"), F.col("line_no")).alias("line")), self._keep)
 
     @cached_property
     def _csv_stats(self) -> DataFrame:
@@ -194,34 +127,6 @@ class Inbox:
             F.sum("quotes").alias("quotes"),
         )
 
-    @cached_property
-    def _json_stats(self) -> DataFrame:
-        """Per JSON file: the layout it is readable in (null when it is not) and its record count."""
-        is_obj = F.col("kind") == "object"
-        stats = self._json_lines.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("j_nonblank"),
-            F.min_by("kind", "line_no").alias("first_kind"),
-            F.max_by("kind", "line_no").alias("last_kind"),
-            F.count_if(F.col("kind") == "open").alias("n_open"),
-            F.count_if(F.col("kind") == "close").alias("n_close"),
-            F.count_if(F.col("kind") == "other").alias("n_other"),
-            F.count_if(is_obj).alias("n_obj"),
-            F.count_if(is_obj & ~F.col("comma")).alias("n_obj_last"),
-            F.max(F.when(is_obj & ~F.col("comma"), F.col("line_no"))).alias("obj_last_line"),
-            F.max(F.when(is_obj, F.col("line_no"))).alias("obj_max_line"),
-            F.max("doc_layout").alias("doc_layout"),
-            F.max("doc_records").alias("doc_records"),
-        )
-        lined_ok = (
-            (F.col("first_kind") == "open") & (F.col("last_kind") == "close")
-            & (F.col("n_open") == 1) & (F.col("n_close") == 1) & (F.col("n_other") == 0)
-            & ((F.col("n_obj") == 0) | ((F.col("n_obj_last") == 1) & (F.col("obj_last_line") == F.col("obj_max_line"))))
-        )
-        single = F.col("j_nonblank") == 1
-        layout = F.when(single & F.col("doc_layout").isNotNull(), F.col("doc_layout")).when(~single & lined_ok, "lines")
-        n = F.when(single, F.col("doc_records")).otherwise(F.col("n_obj"))
-        return stats.select("file_id", layout.alias("json_layout"), n.alias("json_records"))
-
     def _verdicts(self, formats: list[str | None]) -> DataFrame:
         """Verdicts for the files of the given readers (None stands for no reader).
 
@@ -239,7 +144,7 @@ class Inbox:
                                                "header_fields int, csv_records long, max_fields int, quotes long")
         empty_json = literal_rows(self.spark, [], "file_id long, json_layout string, json_records long")
         inv = inv.join(self._csv_stats if "csv" in formats else empty_csv, "file_id", "left")
-        inv = inv.join(self._json_stats if "json" in formats else empty_json, "file_id", "left")
+        inv = inv.join(self.json_documents.layouts() if "json" in formats else empty_json, "file_id", "left")
         fmt = F.col("format")
         csv_bad = (F.col("max_fields") > F.col("header_fields")) | (F.col("quotes") % 2 == 1)
         verdict = (
@@ -355,68 +260,23 @@ class Inbox:
     # ---------------------------------------------------------------- JSON
 
     @cached_property
-    def json_values(self) -> DataFrame:
-        """Values present in readable JSON files: (file, record index, key, variant, line)."""
-        ok = self.json_inventory.where(F.col("verdict") == "ok").select(
-            "file_id", "json_layout"
-        )
-        j = join_small(self._json_lines, ok, "file_id", rows_bound=self.file_count)
-        rec_map = "try_variant_get({}, '$', 'map<string,variant>')"
-
-        lined = j.where((F.col("json_layout") == "lines") & (F.col("kind") == "object"))
-        lined = position_within(lined, ["file_id"], "line_no", "rec_pos")
-        lined = lined.select(
-            "file_id", (F.col("rec_pos") - 1).alias("record_index"), "line_no",
-            F.explode_outer(F.expr(rec_map.format("v"))).alias("column_name", "value"),
-        )
-
-        arr = j.where(F.col("json_layout") == "array").select(
-            "file_id", F.posexplode(F.expr("try_variant_get(v, '$', 'array<variant>')")).alias("record_index", "obj")
-        )
-        arr = arr.select(
-            "file_id", F.col("record_index").cast("long"), F.lit(None).cast("int").alias("line_no"),
-            F.explode_outer(F.expr(rec_map.format("obj"))).alias("column_name", "value"),
-        )
-
-        obj = j.where(F.col("json_layout") == "object").select(
-            "file_id", F.explode(F.expr(rec_map.format("v"))).alias("column_name", "col_obj")
-        )
-        obj = obj.select(
-            "file_id", "column_name", F.explode(F.expr(rec_map.format("col_obj"))).alias("inner_key", "value")
-        ).select(
-            "file_id", F.col("inner_key").try_cast("long").alias("record_index"),
-            F.lit(None).cast("int").alias("line_no"), "column_name", "value",
-        )
-        return self._keep(lined.unionByName(arr).unionByName(obj))
-
-    @cached_property
-    def _json_scan(self) -> DataFrame:
-        present = self.json_values
-        records = present.select("file_id", "record_index", "line_no").distinct()
-        keys = present.where(F.col("column_name").isNotNull()).select("file_id", "column_name").distinct()
-        grid = join_small(records, keys, "file_id", rows_bound=keys.count())
-        vals = present.where(F.col("column_name").isNotNull()).select(
-            "file_id", "record_index", "column_name",
-            _json_type(F.schema_of_variant("value"), F.expr("variant_get(value, '$', 'string')")).alias("json_type"),
-            F.regexp_replace(F.expr("variant_get(value, '$', 'string')"), "^" + NON_FINITE_MARK, "").alias("value"),
-        )
-        out = grid.join(vals, ["file_id", "record_index", "column_name"], "left")
-        return out.select(
-            "file_id", F.col("record_index").cast("long"), "column_name",
-            F.coalesce(F.col("json_type"), F.lit("absent")).alias("json_type"), "value", "line_no",
-        )
+    def json_records(self) -> DataFrame:
+        """Records of readable JSON files with their cells and their file's keys."""
+        ok = self.json_inventory.where(F.col("verdict") == "ok").select("file_id", "json_layout")
+        records = self._keep(self.json_documents.records(ok))
+        keys = records.select("file_id", F.explode("cells.column_name").alias("key")).groupBy("file_id").agg(
+            F.array_sort(F.collect_set("key")).alias("keys"))
+        return records.join(keys, "file_id", "left")
 
     def json_scan(self) -> DataFrame:
         """One row per JSON record and per key seen in its file, with type and text."""
-        return self._json_scan
+        cells = self.json_records.select("file_id", "record_index", "cells", F.explode("keys").alias("column_name"))
+        cell = cell_of(F.col("cells"), F.col("column_name"))
+        return cells.select("file_id", "record_index", "column_name", F.coalesce(cell["json_type"], F.lit("absent")).alias("json_type"),
+                            cell["value"].alias("value"))
 
     @cached_property
     def json_user_records(self) -> DataFrame:
-        """JSON records pivoted to the wide user columns, with their file's key set."""
-        scan = self.json_scan()
-        keyset = scan.groupBy("file_id").agg(F.array_sort(F.collect_set("column_name")).alias("header"))
-        wide = scan.groupBy("file_id", "record_index").agg(
-            F.max("line_no").alias("src_line"),
-            *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in USER_COLUMNS],
-        )
-        return self._keep(wide.join(keyset, "file_id"))
+        """JSON records as the wide user columns, with their file's key set and first line."""
+        values = [cell_of(F.col("cells"), F.lit(c))["value"].alias(c) for c in USER_COLUMNS]
+        return self._keep(self.json_records.select("file_id", "record_index", "line_no", "first_line", F.col("keys").alias("header"), *values))

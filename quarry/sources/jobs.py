@@ -29,7 +29,7 @@ def csv_scan(spark: SparkSession, base: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every readable JSON record, in either layout, as one typed text value per key."""
-    return Inbox.load(spark, base).json_scan().drop("line_no")
+    return Inbox.load(spark, base).json_scan()
 
 
 def ingest_outcomes(inbox: Inbox) -> DataFrame:

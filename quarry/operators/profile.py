@@ -28,7 +28,11 @@ def column_stats(inbox: Inbox) -> DataFrame:
 
 
 def _column_stats(inbox: Inbox) -> DataFrame:
-    cells = inbox.user_cells
+    return value_stats(inbox.user_cells, ["file_id", "column_name", "position"])
+
+
+def value_stats(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts, inferred type, lengths and bounds of the texts in ``value``, per group of ``keys``."""
     v = F.col("value")
     t = strip_ws(v)
     present = v.isNotNull()
@@ -44,7 +48,7 @@ def _column_stats(inbox: Inbox) -> DataFrame:
         F.max(F.when(t.rlike(DECIMAL_RE), t.try_cast("double"))).alias("_max_num"),
     ]
     aggs += [F.count_if(present & ~tests[k]).alias(f"_not_{k}") for k in TYPE_ORDER]
-    stats = cells.groupBy("file_id", "column_name", "position").agg(*aggs)
+    stats = cells.groupBy(*keys).agg(*aggs)
     dtype = F.lit("string")
     for k in reversed(TYPE_ORDER):
         dtype = F.when(F.col(f"_not_{k}") == 0, F.lit(k)).otherwise(dtype)

@@ -49,7 +49,7 @@ class Inbox:
         self.raw_lines = lines
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame) -> DataFrame:
         """Cut the lineage of a frame that several plans reuse.
 
         The frame is written once as Parquet below the session's checkpoint
@@ -65,10 +65,10 @@ class Inbox:
         return self.spark.read.parquet(path)
 
     def shared(self, key: str, build) -> DataFrame:
-        """A derived frame built once per inbox and kept for reuse (see ``_keep``)."""
+        """A derived frame built once per inbox and kept for reuse (see ``keep``)."""
         cache = self.__dict__.setdefault("_shared", {})
         if key not in cache:
-            cache[key] = self._keep(build())
+            cache[key] = self.keep(build())
         return cache[key]
 
     @classmethod
@@ -102,7 +102,7 @@ class Inbox:
             "file_id", "line_no", normalise_line(F.col("line"), F.col("line_no")).alias("line"), F.col("line").alias("raw_line"),
         )
         # The text itself is kept only where it is read again: in headers.
-        return self._keep(join_small(base, csv, "file_id", rows_bound=self.file_count).select(
+        return self.keep(join_small(base, csv, "file_id", rows_bound=self.file_count).select(
             "file_id", "line_no", F.when(F.col("line_no") == 1, F.col("line")).alias("line"), "raw_line", "format", "lsuffix",
             is_blank(F.col("line")).alias("blank"), split_csv(F.col("line")).alias("fields"), quote_count(F.col("line")).alias("quotes"),
         ))
@@ -112,7 +112,7 @@ class Inbox:
         """The values of all JSON files."""
         files = self.dispatch.where(F.col("format") == "json").select("file_id")
         lines = join_small(self.raw_lines, files, "file_id", rows_bound=self.file_count)
-        return JsonDocuments(lines.select("file_id", "line_no", normalise_line(F.col("line"), F.col("line_no")).alias("line")), self._keep)
+        return JsonDocuments(lines.select("file_id", "line_no", normalise_line(F.col("line"), F.col("line_no")).alias("line")), self.keep)
 
     @cached_property
     def _csv_stats(self) -> DataFrame:
@@ -158,7 +158,7 @@ class Inbox:
             .otherwise("ok")
         )
         n_records = F.when(verdict == "ok", F.when(fmt == "csv", F.col("csv_records")).otherwise(F.col("json_records")))
-        return self._keep(inv.select(
+        return self.keep(inv.select(
             "file_id", "path", "size_bytes", "landed_at", "suffix", "format",
             verdict.alias("verdict"), n_records.cast("long").alias("n_records"),
             F.col("header_line"),
@@ -232,7 +232,7 @@ class Inbox:
                          rows_bound=self.file_count)
         cols = [field_at(F.col("fields"), F.col("header"), c).alias(c) for c in USER_COLUMNS]
         values = F.transform("header", lambda _, k: null_if_token(F.try_element_at(F.col("fields"), k + 1)))
-        return self._keep(rec.select("file_id", "line_no", *cols, "header", values.alias("values"), "landed_at", "raw_line"))
+        return self.keep(rec.select("file_id", "line_no", *cols, "header", values.alias("values"), "landed_at", "raw_line"))
 
     def multi_file_ingest(self) -> DataFrame:
         return self.user_records.select("file_id", "line_no", *USER_COLUMNS)
@@ -253,7 +253,7 @@ class Inbox:
     def user_file_sizes(self) -> DataFrame:
         """Per user file with records: row count, header and column count."""
         counts = self.user_records.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-        return self._keep(counts.join(self.user_files.select("file_id", "header", "landed_at"), "file_id").select(
+        return self.keep(counts.join(self.user_files.select("file_id", "header", "landed_at"), "file_id").select(
             "file_id", "rows", "header", F.size("header").alias("n_columns"), "landed_at"
         ))
 
@@ -263,7 +263,7 @@ class Inbox:
     def json_records(self) -> DataFrame:
         """Records of readable JSON files with their cells and their file's keys."""
         ok = self.json_inventory.where(F.col("verdict") == "ok").select("file_id", "json_layout")
-        records = self._keep(self.json_documents.records(ok))
+        records = self.keep(self.json_documents.records(ok))
         keys = records.select("file_id", F.explode("cells.column_name").alias("key")).groupBy("file_id").agg(
             F.array_sort(F.collect_set("key")).alias("keys"))
         return records.join(keys, "file_id", "left")
@@ -279,4 +279,4 @@ class Inbox:
     def json_user_records(self) -> DataFrame:
         """JSON records as the wide user columns, with their file's key set and first line."""
         values = [cell_of(F.col("cells"), F.lit(c))["value"].alias(c) for c in USER_COLUMNS]
-        return self._keep(self.json_records.select("file_id", "record_index", "line_no", "first_line", F.col("keys").alias("header"), *values))
+        return self.keep(self.json_records.select("file_id", "record_index", "line_no", "first_line", F.col("keys").alias("header"), *values))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+import warnings
 
 from py4j.java_gateway import is_instance_of
 from pyspark.errors import ParseException
@@ -59,15 +60,27 @@ def check_read_only(spark: SparkSession, sql: str) -> None:
             steps += [inner.apply(i) for i in range(inner.size())]
 
 
+def log_query(spark: SparkSession, root: str, sql: str, started: _dt.datetime, seconds: float, rows: int, columns: int,
+              error: str | None = None, query_id: int | None = None) -> None:
+    """Append one run to the console's query log."""
+    entry = literal_rows(
+        spark, [(query_id or uuid.uuid4().int >> 65, sql, started, seconds, rows, columns, False, error)],
+        "query_id long, sql_query string, executed_at timestamp, execution_time_seconds double, "
+        "row_count long, column_count int, cached boolean, error_message string",
+    )
+    AppendTable(spark, root, "query_log", ["query_id"]).append(entry)
+
+
 def run_sql(spark: SparkSession, base: str, sql: str = DEFAULT_SQL, args: dict | None = None,
             max_rows: int = MAX_ROWS, store_root: str | None = None) -> DataFrame:
     """Run read-only SQL over the landing zone's tables; at most ``max_rows`` rows; logged.
 
+    A warning says when the result had more rows.
+
     The result is written once to the run folder, so the logged row count and
     the returned rows come from the same execution.
     """
     root = store_root or new_run_root(spark, "console")
-    log = AppendTable(spark, root, "query_log", ["query_id"])
     started = _dt.datetime.now(_dt.timezone.utc)
     t0 = time.monotonic()
     query_id = uuid.uuid4().int >> 65
@@ -76,19 +89,17 @@ def run_sql(spark: SparkSession, base: str, sql: str = DEFAULT_SQL, args: dict |
     try:
         check_read_only(spark, sql)
         register_tables(spark, base)
-        df = spark.sql(sql, args=args).limit(max_rows)
+        df = spark.sql(sql, args=args).limit(max_rows + 1)
         path = f"{root}/results/{query_id}"
         df.write.parquet(path)
         result = spark.read.parquet(path)
         rows, cols = result.count(), len(result.columns)
+        if rows > max_rows:
+            warnings.warn(f"the result was cut at {max_rows} rows", stacklevel=2)
+            result, rows = result.limit(max_rows), max_rows
     except Exception as exc:
         error, rows, cols = f"{type(exc).__name__}: {exc}", 0, 0
-    entry = literal_rows(spark, 
-        [(query_id, sql, started, time.monotonic() - t0, rows, cols, False, error)],
-        "query_id long, sql_query string, executed_at timestamp, execution_time_seconds double, "
-        "row_count long, column_count int, cached boolean, error_message string",
-    )
-    log.append(entry)
+    log_query(spark, root, sql, started, time.monotonic() - t0, rows, cols, error, query_id)
     if error is not None:
         raise ReadOnlyViolation(error) if error.startswith("ReadOnlyViolation") else RuntimeError(error)
     return result

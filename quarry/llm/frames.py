@@ -1,28 +1,17 @@
-"""Shared frame helpers: tables that are written once, and columns that can't clash."""
+"""Shared frame helpers: the documents, frames kept once written, and columns that can't clash."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.store import new_run_root
+from quarry.sources.store import keep
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
-def keep(df: DataFrame, label: str) -> DataFrame:
-    """Write a frame once to the session's shared folder and read it back.
-
-    Later steps start from the written rows, so a lost executor costs neither
-    the work before this point nor different random or order-dependent values.
-    """
-    path = new_run_root(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def boxed(df: DataFrame, **keys) -> DataFrame:
     """Put all of a row's columns into one struct ``row`` beside the given key columns.
 

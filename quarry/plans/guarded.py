@@ -92,8 +92,8 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
         done = done.unionByName(stored.select("file_id"))
     pending = inbox.dispatch.join(done.distinct(), "file_id", "left_anti")
 
-    pre = preflight(inbox).select("file_id", "is_valid", F.try_element_at(F.col("issues"), F.lit(1)).alias("first_issue"))
     inv = inventory_headers(inbox)
+    pre = preflight(inbox).select("file_id", "is_valid", F.try_element_at(F.col("issues"), F.lit(1)).alias("first_issue"))
     recs = _records(inbox)
     counts = recs.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
     f = pending.join(pre, "file_id", "left").join(inv, "file_id", "left").join(counts, "file_id", "left")
@@ -201,7 +201,7 @@ def inventory_headers(inbox: Inbox) -> DataFrame:
     """Per file: inventory verdict and the column names its records carry."""
     inv = inbox.inventory.select("file_id", "verdict")
     csv_names = inbox.csv_files.select("file_id", F.col("header").alias("csv_names"))
-    json_names = inbox.json_user_records.select("file_id", F.col("header").alias("json_names")).distinct()
+    json_names = inbox.json_user_records.groupBy("file_id").agg(F.first("header").alias("json_names"))
     return inv.join(csv_names, "file_id", "left").join(json_names, "file_id", "left").select(
         "file_id", "verdict", F.coalesce("csv_names", "json_names").alias("names")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_blank, normalise_line, null_if_token, quote_count, split_csv
-from quarry.sources.jsondocs import BLOCK, running_sums
+from quarry.sources.jsondocs import BLOCK, from_earlier_blocks, sum_before
 
 
 class CsvDocuments:
@@ -21,11 +21,15 @@ class CsvDocuments:
     def __init__(self, lines: DataFrame, keep: Callable[[DataFrame], DataFrame]):
         text = normalise_line(F.col("line"), F.col("line_no"))
         lines = lines.select("file_id", "line_no", text.alias("line"), F.lit(0).alias("place"), F.floor(F.col("line_no") / BLOCK).alias("block"))
-        lines = keep(running_sums(lines.withColumn("own_quotes", quote_count(F.col("line"))), {"quotes": F.col("own_quotes")}))
-        starts = F.col("quotes") % 2 == 0
+        own = quote_count(F.col("line"))
+        lines = lines.join(from_earlier_blocks(lines, {"earlier": own}), ["file_id", "block"]).withColumn("own_quotes", own)
+        starts = (F.col("earlier") + sum_before(own)) % 2 == 0
+        lines = lines.withColumn("starts", starts.cast("int"))
+        lines = keep(lines.withColumn("here", F.col("starts") + sum_before(F.col("starts"))))
         # A quote that stays open makes its file unreadable, so its rest is never joined into one record.
         open_ = lines.groupBy("file_id").agg((F.sum("own_quotes") % 2 == 1).alias("open"))
-        lines = running_sums(lines, {"before": starts.cast("int")}).withColumn("record", F.col("before") + starts.cast("int"))
+        before = from_earlier_blocks(lines.drop("earlier"), {"records": F.col("starts")})
+        lines = lines.join(before, ["file_id", "block"]).withColumn("record", F.col("records") + F.col("here"))
         whole = F.array_sort(F.collect_list(F.struct("line_no", "line")))
         records = lines.join(open_.where(~F.col("open")), "file_id", "left_semi").groupBy("file_id", "record").agg(whole.alias("lines"))
         joined = F.array_join(F.transform("lines", lambda x: x["line"]), "\n")

@@ -172,11 +172,17 @@ class Inbox:
 
     @cached_property
     def csv_inventory(self) -> DataFrame:
-        return self._verdicts(["csv"])
+        return self._inventory_of("csv")
 
     @cached_property
     def json_inventory(self) -> DataFrame:
-        return self._verdicts(["json"])
+        return self._inventory_of("json")
+
+    def _inventory_of(self, reader: str) -> DataFrame:
+        """One reader's verdicts, taken from the whole inventory if that is there already."""
+        if "inventory" in self.__dict__:
+            return self.inventory.where(F.col("format") == reader)
+        return self._verdicts([reader])
 
     def file_inventory(self) -> DataFrame:
         return self.inventory.select("file_id", "suffix", "format", "verdict", "n_records")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_ws
@@ -29,25 +29,26 @@ NON_FINITE = r"([:\[,]\s*)(-?(?:NaN|Infinity))(?=\s*[,}\]])"
 MARK = "\ue000"
 
 
-def running_sums(df: DataFrame, sums: dict[str, Column], last: dict[str, str] | None = None) -> DataFrame:
-    """Add, per file, sums over all earlier pieces, and as ``last`` a column's value in the piece before."""
+def in_order() -> WindowSpec:
+    """The pieces of one block of lines, in order."""
+    return Window.partitionBy("file_id", "block").orderBy("line_no", "place")
+
+
+def sum_before(c: Column) -> Column:
+    """The sum over the pieces before this one in its block of lines."""
+    return F.coalesce(F.sum(c).over(in_order().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def from_earlier_blocks(df: DataFrame, sums: dict[str, Column], last: dict[str, str] | None = None) -> DataFrame:
+    """What a block's pieces start from: (file_id, block), sums over all earlier blocks, and the last value before it."""
     last = last or {}
-    place = F.struct("line_no", "place")
     blocks = df.groupBy("file_id", "block").agg(
-        *[F.sum(c).alias(k) for k, c in sums.items()], *[F.max_by(c, place).alias(k) for k, c in last.items()]
+        *[F.sum(c).alias(k) for k, c in sums.items()], *[F.max_by(c, F.struct("line_no", "place")).alias(k) for k, c in last.items()]
     )
     earlier = Window.partitionBy("file_id").orderBy("block")
     before = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "file_id", "block", *[F.coalesce(F.sum(k).over(before), F.lit(0)).alias(f"{k}_offset") for k in sums],
-        *[F.lag(k).over(earlier).alias(f"{k}_offset") for k in last],
-    )
-    within = Window.partitionBy("file_id", "block").orderBy("line_no", "place")
-    so_far = within.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumns({k: F.coalesce(F.sum(c).over(so_far), F.lit(0)) for k, c in sums.items()} | {k: F.lag(c).over(within) for k, c in last.items()})
-    df = df.join(offsets, ["file_id", "block"])
-    summed = {k: F.col(k) + F.col(f"{k}_offset") for k in sums} | {k: F.coalesce(k, f"{k}_offset") for k in last}
-    return df.withColumns(summed).drop(*[f"{k}_offset" for k in [*sums, *last]])
+    return blocks.select("file_id", "block", *[F.coalesce(F.sum(k).over(before), F.lit(0)).alias(k) for k in sums],
+                         *[F.lag(k).over(earlier).alias(k) for k in last])
 
 
 def _text_of(string: Column) -> Column:
@@ -76,12 +77,15 @@ class JsonDocuments:
             F.when(cut, last).otherwise("x").alias("cut"),  # x: text that goes on in the next line
             F.when(cut, F.expr("substring(piece, 1, length(piece) - 1)")).otherwise(F.col("piece")).alias("text"),
         )
-        step = F.when(F.col("cut").isin("{", "["), 1).when(F.col("cut").isin("}", "]"), -1).otherwise(0)
-        pieces = keep(running_sums(keep(pieces), {"depth": step}, {"previous": "cut"}))
         depth, cut = F.col("depth"), F.col("cut")
-        sums = {"parts": ((depth == 1) & (cut == "{")).cast("int"), "commas": ((depth == 2) & (cut == ",")).cast("int")}
-        self.pieces = keep(running_sums(pieces, sums))
-        self.keep = keep
+        step = F.when(cut.isin("{", "["), 1).when(cut.isin("}", "]"), -1).otherwise(0)
+        pieces = pieces.join(from_earlier_blocks(pieces, {"deep": step}, {"ended": "cut"}), ["file_id", "block"])
+        pieces = pieces.withColumns({"depth": F.col("deep") + sum_before(step), "previous": F.coalesce(F.lag("cut").over(in_order()), "ended")})
+        # Which record, and which value in it: braces one level deep and commas two levels deep, so far.
+        steps = {"parts": ((depth == 1) & (cut == "{")).cast("int"), "commas": ((depth == 2) & (cut == ",")).cast("int")}
+        pieces = keep(pieces.drop("deep", "ended").withColumns({f"{k}_here": sum_before(c) for k, c in steps.items()}))
+        pieces = pieces.join(from_earlier_blocks(pieces, steps), ["file_id", "block"])
+        self.pieces = pieces.withColumns({k: F.col(k) + F.col(f"{k}_here") for k in steps}).drop(*[f"{k}_here" for k in steps])
         self.entries = keep(self._entries())
 
     def _entries(self) -> DataFrame:

@@ -3,17 +3,18 @@
 All statistics come from the long form of the file frames (one row per record
 and header column) grouped by (file, column). Counts and bounds are combined
 map-side; distinct counts and top values pre-aggregate by (file, column, value)
-first; the exact median walks the pre-aggregated value counts, so only the
-distinct values of one column meet in one task, never its rows.
+first, and exact medians are searched by histograms (``quantiles``), so no task
+holds all values of a column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.clean import TYPE_ORDER, detect_value_type
 from quarry.functions.text import DECIMAL_RE, strip_ws
+from quarry.operators.quantiles import quantiles
 from quarry.operators.ranking import first_k
 from quarry.operators.util import pct
 from quarry.sources.inbox import USER_COLUMNS, Inbox
@@ -86,28 +87,6 @@ def _typed_cells(inbox: Inbox, types: list[str]) -> DataFrame:
     return inbox.user_cells.join(kinds, ["file_id", "column_name"])
 
 
-def exact_median(values: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Exact median per group: the middle value, or the mean of the two middle values.
-
-    Values are first counted per (group, value); the running count then walks
-    the distinct values in order.
-    """
-    counts = values.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value)
-    run = counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run = run.withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
-    lo = F.floor((F.col("_n") - 1) / 2) + 1
-    hi = F.floor(F.col("_n") / 2) + 1
-    start = F.col("_cum") - F.col("_c")
-
-    def holds(k):
-        return (start < k) & (F.col("_cum") >= k)
-
-    return run.groupBy(*group).agg(
-        ((F.max(F.when(holds(lo), F.col(value))) + F.max(F.when(holds(hi), F.col(value)))) / 2).alias("median_value")
-    )
-
-
 def profile_numeric(spark: SparkSession, base: str) -> DataFrame:
     """Per user file and numeric column: min, max, mean, exact median and sample standard deviation."""
     inbox = Inbox.load(spark, base)
@@ -121,7 +100,7 @@ def profile_numeric(spark: SparkSession, base: str) -> DataFrame:
         F.min("x").alias("min_value"), F.max("x").alias("max_value"), F.avg("x").alias("mean_value"),
         F.stddev_samp("x").alias("stddev_value"),
     )
-    med = exact_median(nums, ["file_id", "column_name"], "x")
+    med = quantiles(nums, ["file_id", "column_name"], "x", [0.5]).select("file_id", "column_name", F.col("quantiles")[0].alias("median_value"))
     return basic.join(med, ["file_id", "column_name"], "left").select(
         "file_id", "column_name", "min_value", "max_value", "mean_value", "median_value", "stddev_value"
     )

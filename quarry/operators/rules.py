@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.functions.clean import parse_date
 from quarry.functions.text import DECIMAL_RE, strip_ws
 from quarry.operators.profile import column_stats
+from quarry.operators.quantiles import quantiles
 from quarry.operators.ranking import first_k_values
 from quarry.operators.util import pct, round_half_up, side_by_side
 from quarry.sources.inbox import Inbox
@@ -444,29 +445,32 @@ def rule_unique(spark: SparkSession, base: str, column: str = "user_id") -> Data
     )
 
 
-def rule_outliers(spark: SparkSession, base: str, k: float = 1.5) -> DataFrame:
-    """Transaction amounts beyond ``k`` interquartile ranges from the quartiles of all amounts.
+def outliers(cells: DataFrame, k: float = 1.5) -> DataFrame:
+    """Records whose number lies beyond ``k`` interquartile ranges from the quartiles of all ``cells`` together.
 
-    The quartiles are exact (linear interpolation); Spark's percentile keeps one
-    count per distinct amount, not one entry per row.
+    ``cells`` holds file_id, line_no and value (text); texts that are no decimal number don't count.
     """
-    inbox = Inbox.load(spark, base)
-    files = inbox.csv_files.where(F.array_contains("header", "transaction_id") & F.array_contains("header", "amount"))
-    cells = inbox.csv_scan().where(F.col("column_name") == "amount").join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
     t = strip_ws(F.col("value"))
     amounts = cells.select("file_id", "line_no", F.when(t.rlike(DECIMAL_RE), t.try_cast("double")).alias("amount")).where(
         F.col("amount").isNotNull()
-    )
-    q = amounts.agg(F.percentile("amount", [0.25, 0.75]).alias("q")).select(
-        (F.col("q")[0] - k * (F.col("q")[1] - F.col("q")[0])).alias("lower_bound"),
-        (F.col("q")[1] + k * (F.col("q")[1] - F.col("q")[0])).alias("upper_bound"),
-    )
-    j = amounts.withColumn("_one", F.lit(1)).join(F.broadcast(q.withColumn("_one", F.lit(1))), "_one")
+    ).withColumn("_one", F.lit(1))
+    low, high = F.col("quantiles")[0], F.col("quantiles")[1]
+    bounds = quantiles(amounts, ["_one"], "amount", [0.25, 0.75]).select(
+        "_one", (low - k * (high - low)).alias("lower_bound"), (high + k * (high - low)).alias("upper_bound"))
+    j = join_small(amounts, bounds, "_one", rows_bound=1)
     return j.where((F.col("amount") < F.col("lower_bound")) | (F.col("amount") > F.col("upper_bound"))).select(
         "file_id", "line_no", "amount", "lower_bound", "upper_bound"
     )
 
 
+def rule_outliers(spark: SparkSession, base: str, k: float = 1.5) -> DataFrame:
+    """Transaction amounts beyond ``k`` interquartile ranges from the exact quartiles of all amounts."""
+    inbox = Inbox.load(spark, base)
+    files = inbox.csv_files.where(F.array_contains("header", "transaction_id") & F.array_contains("header", "amount"))
+    cells = inbox.csv_scan().where(F.col("column_name") == "amount")
+    return outliers(join_small(cells, files.select("file_id"), "file_id", "left_semi", rows_bound=inbox.file_count), k)
+
+
 def assess_quality(spark: SparkSession, base: str) -> DataFrame:
     """Every enabled users rule run over each user file: one validation result per file and rule."""
     return FileRules(spark, base).assess().select(

@@ -152,11 +152,14 @@ def added_columns(cols: DataFrame, contract: list[dict]) -> DataFrame:
 
 
 def next_version(spark: SparkSession, base: str, table: str = "users", inbox: Inbox | None = None,
-                 store_root: str | None = None) -> tuple[int, list[dict], DataFrame]:
-    """The next contract version: the current columns unchanged, then every added column."""
+                 store_root: str | None = None, columns: DataFrame | None = None) -> tuple[int, list[dict], DataFrame]:
+    """The next contract version: the current columns unchanged, then every column that the files add.
+
+    ``columns`` are the files' detected columns (``file_columns``), if they are at hand.
+    """
     reg = registry(spark, base, store_root)
     version, contract = current_contract(reg, table)
-    adds = added_columns(file_columns(spark, base, inbox), contract)
+    adds = added_columns(file_columns(spark, base, inbox) if columns is None else columns, contract)
     top = max(c["position"] for c in contract)
     old = reg.where((F.col("table_name") == table) & (F.col("version") == version)).select(
         F.lit(table).alias("table_name"), F.lit(version + 1).alias("version"), *CONTRACT_FIELDS
@@ -171,13 +174,13 @@ def next_version(spark: SparkSession, base: str, table: str = "users", inbox: In
 
 
 def schema_versions(spark: SparkSession, base: str, store_root: str | None = None,
-                    inbox: Inbox | None = None) -> DataFrame:
+                    columns: DataFrame | None = None) -> DataFrame:
     """Register the next users contract version (empty when the files add no column).
 
     The widened account table is committed first; the version is appended to
     the registry table only after that commit.
     """
-    version, contract, nxt = next_version(spark, base, inbox=inbox, store_root=store_root)
+    version, contract, nxt = next_version(spark, base, store_root=store_root, columns=columns)
     added = nxt.where(F.col("version") == version + 1).where(~F.col("column_name").isin([c["column_name"] for c in contract]))
     if added.limit(1).count() == 0:
         return nxt.limit(0)

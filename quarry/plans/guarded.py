@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import field_at
 from quarry.operators.load import DEFAULT_LOAD_TIME, clean_users, table_contract, upsert_accounts
 from quarry.operators.runs import RUN_COLUMNS, alerts_for
+from quarry.operators.schema import file_columns, schema_versions
 from quarry.plans.ingest import contract_rows
 from quarry.sources.inbox import USER_COLUMNS, Inbox
 from quarry.sources.jobs import preflight
@@ -45,9 +45,10 @@ MANIFEST_COLUMNS = ["file_id", "processed_at", "rows_processed", "execution_time
 class GuardedRun:
     """The frames and tables of one guarded ingest run."""
 
-    def __init__(self, files: DataFrame, dead_letters: DataFrame, manifest: DataFrame, table: DataFrame,
-                 runs: DataFrame, alerts: DataFrame, root: str):
+    def __init__(self, files: DataFrame, accepted: DataFrame, dead_letters: DataFrame, manifest: DataFrame,
+                 table: DataFrame, runs: DataFrame, alerts: DataFrame, root: str):
         self.files = files
+        self.accepted = accepted
         self.dead_letters = dead_letters
         self.manifest = manifest
         self.table = table
@@ -78,25 +79,41 @@ def _with_text(rejected: DataFrame, inbox: Inbox) -> DataFrame:
     return rejected.where(~is_json).unionByName(js)
 
 
-def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None = None,
-                       load_time=DEFAULT_LOAD_TIME, run_time=None) -> GuardedRun:
-    """Run the guarded ingest once over every landed file not yet processed."""
-    root = store_root or new_run_root(spark, "guarded")
-    started = time.monotonic()
-    run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
-    inbox = Inbox.load(spark, base)
-    manifest_table = AppendTable(spark, root, "file_manifest", ["file_id"])
+class Examined:
+    """Landed files with the stage each fails at, their checked records and their columns.
+
+    None of this depends on the account table, so a backlog of many runs is parsed once.
+    """
+
+    def __init__(self, inbox: Inbox, files: DataFrame, checked: DataFrame, columns: DataFrame):
+        self.inbox = inbox
+        self.files = files
+        self.checked = checked
+        self.columns = columns
+
+    def only(self, wanted: DataFrame) -> "Examined":
+        """The part of the files in ``wanted`` (file_id)."""
+        part = lambda df: join_small(df, wanted.select("file_id"), "file_id", "left_semi", rows_bound=self.inbox.file_count)
+        return Examined(self.inbox, part(self.files), part(self.checked), part(self.columns))
+
+
+def pending_files(spark: SparkSession, base: str, manifest: AppendTable) -> DataFrame:
+    """The landed files that neither the given manifest nor ``manifest`` lists."""
     done = read_table(spark, base, "file_manifest").select("file_id")
-    stored = manifest_table.read()
+    stored = manifest.read()
     if stored is not None:
         done = done.unionByName(stored.select("file_id"))
-    pending = inbox.dispatch.join(done.distinct(), "file_id", "left_anti")
+    return read_table(spark, base, "inbox_files").select("file_id").join(done, "file_id", "left_anti")
 
+
+def examine(spark: SparkSession, base: str, wanted: DataFrame) -> Examined:
+    """Take the files in ``wanted`` (file_id) through every stage before the load."""
+    inbox = Inbox.load(spark, base).only(wanted)
     inv = inventory_headers(inbox)
     pre = preflight(inbox).select("file_id", "is_valid", F.try_element_at(F.col("issues"), F.lit(1)).alias("first_issue"))
     recs = _records(inbox)
     counts = recs.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
-    f = pending.join(pre, "file_id", "left").join(inv, "file_id", "left").join(counts, "file_id", "left")
+    f = inbox.dispatch.join(pre, "file_id", "left").join(inv, "file_id", "left").join(counts, "file_id", "left")
     h = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     n = F.coalesce(F.col("records"), F.lit(0))
     stage = (
@@ -121,9 +138,7 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
     arch_recs = join_small(recs, archived, "file_id", "left_semi", rows_bound=inbox.file_count)
     cleaned = clean_users(arch_recs.select("file_id", "line_no", "landed_at", "header", "raw_line", "first_line", *USER_COLUMNS))
     checked = table_contract(cleaned, contract_rows(read_table(spark, base, "schema_registry"), "users", 1))
-    checked_path = f"{root}/_staging/checked-{uuid.uuid4().hex}"
-    checked.write.mode("errorifexists").parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
+    checked = inbox.keep(checked)
 
     per_file = checked.groupBy("file_id").agg(
         F.count_if("accepted").alias("rows_loaded"), F.count_if(~F.col("accepted")).alias("rows_rejected")
@@ -135,15 +150,27 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
         F.when(F.col("failed_stage").isNull(), F.coalesce(F.col("rows_rejected"), F.lit(0))).otherwise(0).cast("long").alias("rows_rejected"),
         "path", "size_bytes", "landed_at", "error_type",
     )
-    files_path = f"{root}/_staging/files-{uuid.uuid4().hex}"
-    files.write.mode("errorifexists").parquet(files_path)
-    files = spark.read.parquet(files_path)
+    return Examined(inbox, inbox.keep(files), checked, inbox.keep(file_columns(spark, base, inbox)))
+
+
+def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None = None, load_time=DEFAULT_LOAD_TIME, run_time=None,
+                       examined: Examined | None = None, batch_id: int | None = None) -> GuardedRun:
+    """Run the guarded ingest once over every landed file not yet processed, or over ``examined`` files.
+
+    With a ``batch_id``, a repeated run doesn't load its rows into the account table again.
+    """
+    root = store_root or new_run_root(spark, "guarded")
+    started = time.monotonic()
+    run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
+    manifest_table = AppendTable(spark, root, "file_manifest", ["file_id"])
+    examined = examined or examine(spark, base, pending_files(spark, base, manifest_table))
+    inbox, files, checked = examined.inbox, examined.files, examined.checked
 
     accounts = SnapshotTable(spark, root, "user_accounts")
     accepted = checked.where("accepted")
     if accepted.limit(1).count():
         current = accounts.read(read_table(spark, base, "user_accounts"))
-        accounts.commit(upsert_accounts(current, accepted, load_time))
+        accounts.commit(upsert_accounts(current, accepted, load_time), batch_id)
     table = accounts.read(read_table(spark, base, "user_accounts"))
     seconds = time.monotonic() - started
     stamp = F.lit(run_time).cast("timestamp")
@@ -191,10 +218,8 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
     new_alerts = alert_table.append(alerts_for(new_runs))
     # Files that add columns to the users contract register the next version
     # (after the account table is widened and committed).
-    from quarry.operators.schema import schema_versions
-
-    schema_versions(spark, base, store_root=root, inbox=inbox)
-    return GuardedRun(files, new_dead, new_manifest, table, new_runs, new_alerts, root)
+    schema_versions(spark, base, store_root=root, columns=examined.columns)
+    return GuardedRun(files, accepted, new_dead, new_manifest, table, new_runs, new_alerts, root)
 
 
 def inventory_headers(inbox: Inbox) -> DataFrame:

@@ -168,7 +168,7 @@ def assessed_file_load(spark: SparkSession, base: str, load_time=DEFAULT_LOAD_TI
     )
     res = load_user_files(spark, base, load_time=load_time, store_root=root, inbox=inbox)
     loaded = res.checked.groupBy("file_id").agg(F.count_if("accepted").alias("rows_loaded"))
-    schema_versions(spark, base, store_root=root, inbox=inbox)
+    schema_versions(spark, base, store_root=root, columns=file_columns(spark, base, inbox))
     out = inbox.user_files.select("file_id").join(scores, "file_id", "left").join(drift, "file_id", "left").join(
         loaded, "file_id", "left")
     return out.select(

@@ -75,6 +75,17 @@ class Inbox:
     def load(cls, spark: SparkSession, base: str) -> "Inbox":
         return cls(spark, read_table(spark, base, "inbox_files"), read_table(spark, base, "inbox_lines"))
 
+    def only(self, wanted: DataFrame) -> "Inbox":
+        """The landing zone with just the files in ``wanted`` (file_id).
+
+        The range of their ids reaches the scan of the lines, so row groups of other files are skipped.
+        """
+        files = self.keep(self.files.join(wanted.select("file_id").distinct(), "file_id", "left_semi"))
+        count, low, high = files.agg(F.count(F.lit(1)), F.min("file_id"), F.max("file_id")).first()
+        lines = self.raw_lines.where(F.col("file_id").between(F.lit(low), F.lit(high)))
+        lines = join_small(lines, files.select("file_id"), "file_id", "left_semi", rows_bound=count)
+        return Inbox(self.spark, files, lines, self.materialize)
+
     @cached_property
     def file_count(self) -> int:
         """Number of landed files: the size bound of every one-row-per-file table."""

@@ -104,6 +104,17 @@ class SnapshotTable:
             return baseline
         return self.spark.read.parquet(head["path"])
 
+    def before(self, batch_id: int, baseline: DataFrame | None = None) -> DataFrame | None:
+        """The snapshot that a batch started from; the current one if the batch has committed nothing."""
+        commits = self._commits()
+        if commits is None:
+            return baseline
+        own = commits.where(F.col("batch_id") == batch_id).agg(F.min("version")).first()[0]
+        if own is None:
+            return self.read(baseline)
+        head = commits.where(F.col("version") < own).orderBy(F.desc("version")).first()
+        return baseline if head is None else self.spark.read.parquet(head.path)
+
     def commit(self, df: DataFrame, batch_id: int | None = None) -> str:
         """Write ``df`` as the next snapshot, then publish it with one commit row.
 

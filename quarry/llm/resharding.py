@@ -19,36 +19,23 @@ SLICES = 4096  # hash slices of an old shard, which follow each other in its ord
 def transfers(sizes: list[int], capacities: list[int]) -> list[list[int]]:
     """flow[i][j]: bytes that go from old shard i to new shard j, with the fewest that leave their shard.
 
-    Shard i and shard j are the same place if i equals j. Flow is sent along the
-    cheapest path of the residual graph until all is placed; the capacities must
-    hold all sizes.
+    Shard i and shard j are the same place if i equals j; the capacities must hold all
+    sizes. Staying costs nothing and every move costs the same, so the flow of least cost
+    is known: each shard keeps all it has room for, and the rest goes wherever room is left.
     """
-    old, new = range(len(sizes)), range(len(capacities))
-    flow, left, room = [[0] * len(new) for _ in old], list(sizes), list(capacities)
-    while any(left):
-        cost = {("old", i): (0, None) for i in old if left[i]}
-        changed = True
-        while changed:
-            changed = False
-            for i in old:
-                for j in new:
-                    a, b, price = ("old", i), ("new", j), int(i != j)
-                    for start, end, step, free in ((a, b, price, True), (b, a, -price, flow[i][j] > 0)):
-                        if free and start in cost and cost[start][0] + step < cost.get(end, (float("inf"),))[0]:
-                            cost[end], changed = (cost[start][0] + step, start), True
-        node = min((("new", j) for j in new if room[j]), key=lambda x: cost[x][0])
-        path = [node]
-        while cost[path[-1]][1]:
-            path.append(cost[path[-1]][1])
-        steps = list(zip(path[1:], path))
-        amount = min([left[path[-1][1]], room[node[1]]] + [flow[b[1]][a[1]] for a, b in steps if a[0] == "new"])
-        for a, b in steps:
-            if a[0] == "old":
-                flow[a[1]][b[1]] += amount
-            else:
-                flow[b[1]][a[1]] -= amount
-        left[path[-1][1]] -= amount
-        room[node[1]] -= amount
+    flow, left, room = [[0] * len(capacities) for _ in sizes], list(sizes), list(capacities)
+    for i in range(min(len(sizes), len(capacities))):
+        flow[i][i] = min(sizes[i], capacities[i])
+        left[i] -= flow[i][i]
+        room[i] -= flow[i][i]
+    j = 0
+    for i, rest in enumerate(left):
+        while rest:
+            sent = min(rest, room[j])
+            flow[i][j] += sent
+            room[j] -= sent
+            rest -= sent
+            j += not room[j]
     return flow
 
 

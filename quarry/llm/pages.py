@@ -1,9 +1,8 @@
 """Main text of web pages from flat text blocks.
 
-A page becomes a flat list of text blocks. Blocks in an article or main element
-are kept and those in its surroundings dropped. Where no container tells, a block
-is judged by its words and link density and those of its neighbours, with a
-decision tree that is trained on the small labelled pages below.
+A page becomes a flat list of text blocks. Each is judged by its words and link
+density, those of its neighbours, and whether it lies in an article or in a page's
+surroundings. A decision tree, trained on the small labelled pages below, weighs these.
 """
 
 from __future__ import annotations
@@ -71,6 +70,20 @@ def untagged(seed: int) -> str:
     return "".join([*page, f"<div>-{words(2, 20)}</div>", *rng.choice([[], links(1, 1)])])
 
 
+def tagged(seed: int) -> str:
+    """A made-up labelled page with an article tag: short and long blocks, adverts and comments inside and outside it."""
+    rng = Random(seed)
+    words = lambda low, high: " ".join(["word"] * rng.randint(low, high))
+    links = lambda low, high: " ".join(f"<a>-{words(1, 8)}</a>" for _ in range(rng.randint(low, high)))
+    aside = lambda: f"<div class={rng.choice(['ad', 'comments', 'related', 'newsletter'])}><p>-{words(1, 120)}</p><p>-{words(1, 30)}</p></div>"
+    page = [f"<nav><p>{links(1, 12)}</p></nav>", rng.choice(["", aside(), f"<div>{links(2, 9)}</div>"])]
+    page += ["<article>", f"<h1>+{words(1, 14)}</h1>"]
+    for _ in range(rng.randint(1, 9)):
+        page.append(rng.choice([f"<p>+{words(1, 12)}</p>", f"<p>+{words(15, 120)}</p>", f"<p><a>+{words(1, 12)}</a></p>", f"<ul><li>+{words(1, 9)}<li>+{words(1, 9)}</ul>"]))
+    page += [rng.choice(["", f"<div class=ad><p>-{words(1, 120)}</p></div>"]), "</article>"]
+    return "".join([*page, *(aside() for _ in range(rng.randint(0, 3))), f"<footer>-{words(1, 30)}</footer>"])
+
+
 class _Page:
     """Text blocks of a page with their words, words in links, and container."""
 
@@ -162,11 +175,10 @@ def grow(x: np.ndarray, y: np.ndarray, depth: int = 6):
 
 @cache
 def trained():
-    """A tree that keeps articles and drops surroundings; where no container tells, it has learned from words and links."""
-    pages = [_Page(html) for html in (LABELLED, *map(untagged, range(60)))]
+    """The tree learned from all labelled pages, with and without an article tag."""
+    pages = [_Page(html) for html in (LABELLED, *map(untagged, range(60)), *map(tagged, range(200)))]
     labels = np.array([block[0][0] == "+" for page in pages for block in page.blocks], float)
-    learned = grow(np.vstack([page.features() for page in pages]), labels)
-    return 7, 0.5, (6, 0.5, learned, 0.0), 1.0
+    return grow(np.vstack([page.features() for page in pages]), labels, depth=8)
 
 
 def _judge(tree, x: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:

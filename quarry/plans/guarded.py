@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import field_at
-from quarry.operators.load import DEFAULT_LOAD_TIME, clean_users, table_contract, upsert_accounts
+from quarry.operators.load import DEFAULT_LOAD_TIME, LOAD_ORDER, clean_users, table_contract, upsert_accounts
 from quarry.operators.runs import RUN_COLUMNS, alerts_for
-from quarry.operators.schema import file_columns, schema_versions
+from quarry.operators.schema import file_columns, register_runs, schema_versions
 from quarry.plans.ingest import contract_rows
 from quarry.sources.inbox import USER_COLUMNS, Inbox
 from quarry.sources.jobs import preflight
@@ -82,7 +82,7 @@ def _with_text(rejected: DataFrame, inbox: Inbox) -> DataFrame:
 class Examined:
     """Landed files with the stage each fails at, their checked records and their columns.
 
-    None of this depends on the account table, so a backlog of many runs is parsed once.
+    None of this depends on the account table.
     """
 
     def __init__(self, inbox: Inbox, files: DataFrame, checked: DataFrame, columns: DataFrame):
@@ -91,11 +91,6 @@ class Examined:
         self.checked = checked
         self.columns = columns
 
-    def only(self, wanted: DataFrame) -> "Examined":
-        """The part of the files in ``wanted`` (file_id)."""
-        part = lambda df: join_small(df, wanted.select("file_id"), "file_id", "left_semi", rows_bound=self.inbox.file_count)
-        return Examined(self.inbox, part(self.files), part(self.checked), part(self.columns))
-
 
 def pending_files(spark: SparkSession, base: str, manifest: AppendTable) -> DataFrame:
     """The landed files that neither the given manifest nor ``manifest`` lists."""
@@ -154,23 +149,29 @@ def examine(spark: SparkSession, base: str, wanted: DataFrame) -> Examined:
 
 
 def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None = None, load_time=DEFAULT_LOAD_TIME, run_time=None,
-                       examined: Examined | None = None, batch_id: int | None = None) -> GuardedRun:
-    """Run the guarded ingest once over every landed file not yet processed, or over ``examined`` files.
+                       runs: DataFrame | None = None, batch_id: int | None = None) -> GuardedRun:
+    """Run the guarded ingest once over every landed file not yet processed, or over the files in ``runs``.
 
-    With a ``batch_id``, a repeated run doesn't load its rows into the account table again.
+    ``runs`` (file_id, run_number) stands for several ingests, one after another by their numbers:
+    a later run's record wins over an earlier run's, and each run that adds columns gets a contract
+    version. They share one pass over the files and one write of each table. With a
+    ``batch_id``, a repeated call doesn't load its rows into the account table again.
     """
     root = store_root or new_run_root(spark, "guarded")
     started = time.monotonic()
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     manifest_table = AppendTable(spark, root, "file_manifest", ["file_id"])
-    examined = examined or examine(spark, base, pending_files(spark, base, manifest_table))
+    examined = examine(spark, base, pending_files(spark, base, manifest_table) if runs is None else runs)
     inbox, files, checked = examined.inbox, examined.files, examined.checked
 
     accounts = SnapshotTable(spark, root, "user_accounts")
-    accepted = checked.where("accepted")
+    accepted, columns, order = checked.where("accepted"), examined.columns, LOAD_ORDER
+    if runs is not None:
+        numbered = lambda df: join_small(df, runs, "file_id", rows_bound=inbox.file_count)
+        files, accepted, columns, order = numbered(files), numbered(accepted), numbered(columns), ["run_number", *LOAD_ORDER]
     if accepted.limit(1).count():
         current = accounts.read(read_table(spark, base, "user_accounts"))
-        accounts.commit(upsert_accounts(current, accepted, load_time), batch_id)
+        accounts.commit(upsert_accounts(current, accepted, load_time, order), batch_id)
     table = accounts.read(read_table(spark, base, "user_accounts"))
     seconds = time.monotonic() - started
     stamp = F.lit(run_time).cast("timestamp")
@@ -201,7 +202,7 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
     new_manifest = manifest_table.append(manifest_rows)
 
     ok = F.col("outcome") == "archived"
-    runs = files.select(
+    run_records = files.select(
         F.xxhash64(F.lit(PIPELINE_NAME), "file_id").alias("run_id"), F.lit(PIPELINE_NAME).alias("pipeline"),
         F.concat(F.lit(PIPELINE_NAME + "_"), F.col("file_id").cast("string")).alias("pipeline_id"),
         stamp.alias("start_time"), (stamp + F.make_interval(secs=duration)).alias("end_time"),
@@ -213,12 +214,15 @@ def run_guarded_ingest(spark: SparkSession, base: str, store_root: str | None =
         F.when(ok, 0).otherwise(1).cast("int").alias("error_count"), F.to_date(stamp).alias("run_date"),
     ).select(*RUN_COLUMNS)
     run_table = AppendTable(spark, root, "runs", ["run_id"], ["run_date"])
-    new_runs = run_table.append(runs)
+    new_runs = run_table.append(run_records)
     alert_table = AppendTable(spark, root, "alerts", ["run_id", "alert_type"])
     new_alerts = alert_table.append(alerts_for(new_runs))
     # Files that add columns to the users contract register the next version
     # (after the account table is widened and committed).
-    schema_versions(spark, base, store_root=root, columns=examined.columns)
+    if runs is None:
+        schema_versions(spark, base, store_root=root, columns=columns)
+    else:
+        register_runs(spark, base, root, columns.withColumnRenamed("run_number", "seq"))
     return GuardedRun(files, accepted, new_dead, new_manifest, table, new_runs, new_alerts, root)
 
 

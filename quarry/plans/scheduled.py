@@ -1,10 +1,11 @@
 """The guarded ingest as a daily schedule that goes on from where it stopped.
 
-Every landed file is first assigned to a numbered run, one run per landing day. A run
-takes its files through the guarded ingest and then enters its counts in a ledger. A
-run without an entry was broken off: it is repeated with the same files. All its
-writes are keyed, and the account table remembers the run's number, so the repeat
-adds what is missing and nothing twice.
+Every landed file is first assigned to a numbered run, one run per landing day. All
+runs that are due go through the guarded ingest in one pass, which gives what they would
+give one after another, so a long backlog costs no more than its rows. Their counts are
+then entered in a ledger. Runs without an entry were broken off: they are repeated
+with the same files. All writes are keyed, and the account table remembers the last
+run that it holds, so the repeat adds what is missing and nothing twice.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.load import DEFAULT_LOAD_TIME
-from quarry.operators.util import side_by_side
-from quarry.plans.guarded import GuardedRun, examine, run_guarded_ingest
+from quarry.plans.guarded import GuardedRun, run_guarded_ingest
 from quarry.sources.store import AppendTable, SnapshotTable, new_run_root
 from quarry.sources.tables import read_table
 
@@ -46,34 +46,45 @@ def assign_runs(spark: SparkSession, base: str, assigned: AppendTable) -> DataFr
 
 
 def _counts(run: GuardedRun, before: DataFrame) -> DataFrame:
-    """One row: the run's files and rows, and its keys that ``before`` lacked and held."""
+    """Per run: its files and rows, its keys that the table lacked and held, and the table's size after it.
+
+    ``before`` is the account table that the first of the runs started from.
+    """
     archived = F.col("outcome") == "archived"
-    files = run.files.agg(
+    files = run.files.groupBy("run_number", "run_date").agg(
         F.count(F.lit(1)).alias("files_tried"), F.count_if(archived).alias("files_archived"), F.count_if(~archived).alias("files_quarantined"),
         F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows_loaded"), F.coalesce(F.sum("rows_rejected"), F.lit(0)).alias("rows_rejected"),
     )
     held = before.select("user_id").distinct().withColumn("held", F.lit(True))
-    keys = run.accepted.select("user_id").distinct().join(held, "user_id", "left").agg(
-        F.count_if(F.col("held").isNull()).alias("accounts_added"), F.count_if("held").alias("accounts_updated"))
-    return side_by_side(files, keys, run.table.agg(F.count(F.lit(1)).alias("accounts_total")))
+    # A key has at most one row per run here. The first run that loads a new key adds it.
+    keys = run.accepted.select("run_number", "user_id").distinct().join(held, "user_id", "left")
+    added = F.col("held").isNull() & (F.col("run_number") == F.col("first_run"))
+    keys = keys.withColumn("first_run", F.min("run_number").over(Window.partitionBy("user_id"))).groupBy("run_number").agg(
+        F.count_if(added).alias("accounts_added"), F.count_if(~added).alias("accounts_updated"))
+    runs = files.join(keys, "run_number", "left").fillna(0, ["accounts_added", "accounts_updated"])
+    # One row per run, so one task can add them up.
+    total = F.lit(before.count()) + F.sum("accounts_added").over(Window.orderBy("run_number"))
+    return runs.withColumn("accounts_total", total)
 
 
 def scheduled_ingest(spark: SparkSession, base: str, store_root: str | None = None, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """One row per daily run of the guarded ingest: its files, rows, and accounts added and updated.
 
-    Given the same ``store_root`` again, finished runs are left alone, a run that broke off is
+    Given the same ``store_root`` again, finished runs are left alone, runs that broke off are
     repeated, and files landed since get runs of their own.
     """
     root = store_root or new_run_root(spark, "scheduled")
     assigned = assign_runs(spark, base, AppendTable(spark, root, "assigned_files", ["file_id"]))
     ledger = AppendTable(spark, root, "finished_runs", ["run_number"])
     accounts, given = SnapshotTable(spark, root, "user_accounts"), read_table(spark, base, "user_accounts")
-    open_runs = assigned.select("run_number", "run_date").distinct().join(_stored(ledger, LEDGER), "run_number", "left_anti")
-    runs = sorted(open_runs.select("run_number", "run_date").collect())
-    backlog = examine(spark, base, assigned.join(open_runs.select("run_number"), "run_number", "left_semi")) if runs else None
-    for number, day in runs:
-        todays = backlog.only(assigned.where(F.col("run_number") == number))
-        run = run_guarded_ingest(spark, base, root, load_time, examined=todays, batch_id=number)
-        counts = _counts(run, accounts.before(number, given))
-        ledger.append(counts.select(F.lit(number).cast("long").alias("run_number"), F.lit(day).cast("date").alias("run_date"), *COUNTS))
+    open_runs = assigned.join(_stored(ledger, LEDGER), "run_number", "left_anti")
+    committed = accounts.committed_batches()
+    loaded = (committed is not None and committed.agg(F.max("batch_id")).first()[0]) or 0
+    # Runs whose rows are in the account table already are repeated by themselves, as they were loaded.
+    for runs in (open_runs.where(F.col("run_number") <= loaded), open_runs.where(F.col("run_number") > loaded)):
+        last = runs.agg(F.max("run_number")).first()[0]
+        if last is None:
+            continue
+        run = run_guarded_ingest(spark, base, root, load_time, runs=runs, batch_id=last)
+        ledger.append(_counts(run, accounts.before(last, given)).select("run_number", "run_date", *COUNTS))
     return _stored(ledger, LEDGER).select("run_date", *COUNTS)

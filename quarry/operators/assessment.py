@@ -73,12 +73,14 @@ class Datasets:
         records = join_small(inbox.csv_records, files, "file_id", rows_bound=inbox.file_count)
         self.records = inbox.keep(records.select(
             "file_id", "table_name", "line_no", "header", F.transform("header", alias).alias("names"), values.alias("values")))
-        self.files = inbox.keep(self.records.groupBy("file_id", "table_name", "names").agg(F.count(F.lit(1)).alias("rows")))
+        self.files = inbox.keep(self.records.groupBy("file_id", "table_name", "header", "names").agg(F.count(F.lit(1)).alias("rows")))
         cell = F.posexplode(F.arrays_zip("header", "names", "values"))
         self.cells = self.records.select("file_id", "table_name", "line_no", cell.alias("position", "cell")).select(
             "file_id", "table_name", "line_no", "position", F.col("cell.header").alias("column_name"),
             _qualified("table_name", F.col("cell.names")).alias("match_name"), F.col("cell.values").alias("value"))
-        self.stats = inbox.keep(value_stats(self.cells, ["file_id", "table_name", "column_name", "position"]))
+        # Names join the few statistics, not every text that is counted for them.
+        stats = join_small(value_stats(self.cells, ["file_id", "position"]), self.files.select("file_id", "table_name", "header"), "file_id", rows_bound=inbox.file_count)
+        self.stats = inbox.keep(stats.withColumn("column_name", F.get("header", F.col("position"))).drop("header"))
 
 
 def assess(data: Datasets, rules: DataFrame, as_of=AS_OF) -> DataFrame:

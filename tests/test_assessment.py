@@ -1,6 +1,7 @@
 import pytest
 
 from quarry.operators.assessment import CALLER_RULES, Datasets, assess, dataset_assessment, rules_by_table
+from quarry.operators.profile import value_stats
 from quarry.operators.rules import quality_rules, quality_score
 from quarry.sources.inbox import Inbox
 
@@ -32,3 +33,13 @@ def test_user_files_score_as_before_without_added_rules(spark, smallest):
 def test_unknown_rule_types_are_an_error(spark, smallest):
     with pytest.raises(ValueError, match="no_such_type"):
         rules_by_table(quality_rules(spark, smallest), [{"table_name": "users", "rule_name": "x", "column_name": "age", "rule_type": "no_such_type"}], {"users": ["age"]})
+
+
+def test_statistics_hold_one_number_per_distinct_text(spark):
+    cells = spark.createDataFrame([(1, "7"), (1, "7"), (1, "123"), (1, None), (2, None)], "file_id long, value string")
+    stats = value_stats(cells, ["file_id"])
+    plan = stats._jdf.queryExecution().sparkPlan().toString()
+    first = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+    assert first.count("partial_") == 1 and "partial_count(1)" in first
+    found = {r.file_id: (r.rows, r.null_count, r.unique_count, r._min_len, r._max_len, r._avg_len, r.data_type) for r in stats.collect()}
+    assert found == {1: (4, 1, 2, 1, 3, 5 / 3, "integer"), 2: (1, 1, 0, None, None, None, "string")}

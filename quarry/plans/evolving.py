@@ -19,7 +19,7 @@ from quarry.operators.schema import (
 from quarry.operators.util import named
 from quarry.plans.ingest import contract_rows
 from quarry.sources.inbox import Inbox
-from quarry.sources.store import AppendTable, SnapshotTable, new_run_root
+from quarry.sources.store import AppendTable, SnapshotTable, keep, new_run_root
 from quarry.sources.tables import read_table
 
 ORDER = ["landed_at", "file_id", "line_no"]
@@ -42,6 +42,7 @@ def last_values(accepted: DataFrame) -> DataFrame:
     A column is in the map if any record's file has it; its last text can be null.
     """
     last = accepted.groupBy("user_id", "header").agg(F.max_by(F.struct(*ORDER, *LOADED_VALUES, "values"), F.struct(*ORDER)).alias("r"))
+    last = keep(last, "last-records")  # both steps below read it
     order = F.struct(*[F.col(f"r.{c}") for c in ORDER])
     loaded = last.groupBy("user_id").agg(F.max_by(F.struct(*[f"r.{c}" for c in LOADED_VALUES]), order).alias("loaded"))
     cells = last.select("user_id", "header", "r", F.posexplode("header").alias("place", "column_name"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from quarry.operators.schema import evolve, migration_table, version_table, written_names
-from quarry.plans.evolving import evolving_account_load
+from quarry.plans.evolving import evolving_account_load, last_values
 from quarry.plans.guarded import run_guarded_ingest
 from quarry.sources.store import SnapshotTable
 from quarry.sources.tables import read_table
@@ -85,3 +85,14 @@ def test_any_column_name_passes_two_guarded_ingests(spark, smallest, tmp_path, r
     table = SnapshotTable(spark, root, "user_accounts").read()
     assert {"Name", "full name", "AGE", "plan"} <= set(written_names(table))
     assert {r.user_id: r.age for r in table.collect()} == {"a": 50, "b": 31, "d": 20}
+
+
+def test_last_values_read_the_records_once(spark, tmp_path):
+    rows = [("a", ["age", "plan"], ["30", "gold"], 1), ("a", ["age"], ["31"], 2), ("a", ["age", "plan"], ["29", "free"], 0)]
+    records = spark.createDataFrame(rows, "user_id string, header array<string>, values array<string>, line_no int")
+    records.selectExpr("*", "1L AS file_id", "TIMESTAMP '2024-03-01' AS landed_at", "CAST(values[0] AS int) AS age",
+                       "DATE '2024-01-01' AS sign_up_date", "true AS is_active").write.parquet(f"{tmp_path}/records")
+    accepted = spark.read.parquet(f"{tmp_path}/records")
+    last = last_values(accepted)
+    assert not set(last.inputFiles()) & set(accepted.inputFiles())  # later steps start from the few last records
+    assert [(r.user_id, r.loaded.age, r.texts) for r in last.collect()] == [("a", 31, {"plan": "gold"})]
